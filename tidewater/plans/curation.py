@@ -108,3 +108,56 @@ def curate_with_quarantine(spark: SparkSession, raw: DataFrame, curated_path: st
     ensure_namespace(spark, quarantine_table)
     quarantine.write.mode("append").format("parquet").saveAsTable(quarantine_table)
     return spark.table(quarantine_table)
+
+
+def _marker_name(path: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(path.encode("utf-8")).hexdigest() + ".committed"
+
+
+def committed_files(spark: SparkSession, log_dir: str) -> set[str]:
+    """Marker names of files whose table load has committed (the log holds one marker per file)."""
+    from tidewater.session import hadoop_fs
+
+    fs, p = hadoop_fs(spark, log_dir)
+    if not fs.exists(p):
+        return set()
+    return {s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".committed")}
+
+
+def load_files_in_order(
+    spark: SparkSession,
+    files: Sequence[str],
+    table: str,
+    log_dir: str,
+    stop_after: int | None = None,
+) -> int:
+    """Load archive files into the table one at a time, in the given (hour) order, resumably.
+
+    Each file is one load: curate it and replace the partitions it touches. After a load commits,
+    an empty marker named for the file is created in ``log_dir``. A restart skips files with a
+    marker and resumes at the first unfinished one; a load interrupted before its marker is simply
+    redone, which is safe because partition overwrite is idempotent. ``stop_after`` ends the run
+    after that many loads (to pause a backfill). Returns the number of files loaded in this run.
+    """
+    from tidewater.session import hadoop_fs
+
+    pin_utc(spark)
+    ensure_event_table(spark, table)
+    done = committed_files(spark, log_dir)
+    fs, log_path = hadoop_fs(spark, log_dir)
+    fs.mkdirs(log_path)
+    jvm = spark.sparkContext._jvm
+    loaded = 0
+    for path in files:
+        marker = _marker_name(path)
+        if marker in done:
+            continue
+        if stop_after is not None and loaded >= stop_after:
+            break
+        batch = curate_batch_for_table(read_events(spark, path))
+        overwrite_partitions(spark, batch, table, merge_schema=True)
+        fs.create(jvm.org.apache.hadoop.fs.Path(log_path, marker), True).close()
+        loaded += 1
+    return loaded
