@@ -14,12 +14,14 @@ from tidewater.schemas import PARTITION_KEYS
 def dedup_events(raw: DataFrame) -> DataFrame:
     """One curated row per distinct kept event id, taken from the earliest-hour file carrying it.
 
-    ``min_by`` over the archive hour is a partial aggregate, so an id delivered many times is
-    reduced inside each task before the shuffle.
+    Among copies in that file the choice is made reproducible: a copy with a valid time first,
+    then the earliest time, then the type. ``min_by`` is a partial aggregate, so an id delivered
+    many times is reduced inside each task before the shuffle.
     """
     k = with_archive_hour(with_event_time(raw.where(kept())))
+    order = F.struct("archive_hour", F.col("event_time").isNull(), "event_time", "type")
     first = k.groupBy("id").agg(
-        F.min_by(F.struct("archive_path", "type", "event_time"), "archive_hour").alias("first"),
+        F.min_by(F.struct("archive_path", "type", "event_time"), order).alias("first"),
         F.count(F.lit(1)).alias("copies"),
     )
     return first.select(

@@ -226,9 +226,10 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
 FROM s GROUP BY user_id, session"""
 
 DEDUP_EVENTS_SQL = f"""
-SELECT id AS event_id, arg_min(type, archive_hour) AS event_type, arg_min(event_time, archive_hour) AS created_at,
-  arg_min(archive_path, archive_hour) AS first_archive_path, count(*) AS copies
-FROM ({_EV}) e WHERE {KEPT} GROUP BY id"""
+SELECT event_id, f.t AS event_type, f.e AS created_at, f.p AS first_archive_path, copies FROM (
+  SELECT id AS event_id, count(*) AS copies,
+    arg_min({{'t': type, 'e': event_time, 'p': archive_path}}, (archive_hour, event_time IS NULL, event_time, type)) AS f
+  FROM ({_EV}) e WHERE {KEPT} GROUP BY id) d"""
 
 LATE_ARRIVALS_SQL = f"""
 SELECT id AS event_id, min(date_trunc('hour', event_time)) AS event_hour, archive_hour,

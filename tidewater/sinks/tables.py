@@ -64,8 +64,31 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def describe_layout(spark: SparkSession, table: str) -> tuple[str | None, list[str]]:
+    """The table's storage location and partition columns, from one catalog call."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
+    location = None
+    keys: list[str] = []
+    in_partitions = False
+    for r in rows:
+        name, dtype = (r[0] or "").strip(), (r[1] or "").strip()
+        if name == "# Partition Information":
+            in_partitions = True
+            continue
+        if in_partitions:
+            if name.startswith("# col_name"):
+                continue
+            if not name or name.startswith("#"):
+                in_partitions = False
+            else:
+                keys.append(name)
+        if name == "Location":
+            location = dtype
+    return location, keys
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    return describe_layout(spark, table)[1]
 
 
 def conform_to_table(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -123,14 +146,17 @@ def add_missing_columns(spark: SparkSession, df: DataFrame, table: str) -> list[
     return [f.name for f in added]
 
 
+def _reads_location(df: DataFrame, location: str | None) -> bool:
+    if not location:
+        return False
+    loc = location.rstrip("/") + "/"
+    return any(f.startswith(loc) for f in df.inputFiles())
+
+
 def _reads_table(spark: SparkSession, df: DataFrame, table: str) -> bool:
     if not table_exists(spark, table):
         return False
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").select("data_type").first()
-    if location is None:
-        return False
-    loc = location[0].rstrip("/") + "/"
-    return any(f.startswith(loc) for f in df.inputFiles())
+    return _reads_location(df, describe_layout(spark, table)[0])
 
 
 def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -173,9 +199,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, merge_s
     added = add_missing_columns(spark, df, table) if merge_schema else []
     target = spark.table(table).schema
     aligned = align_by_name(df, target)
-    if _reads_table(spark, df, table):
+    location, keys = describe_layout(spark, table)
+    if _reads_location(df, location):
         aligned = stage(spark, aligned)
-    keys = partition_columns(spark, table)
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(aligned, keys).write.insertInto(table, overwrite=True)
     return added
