@@ -146,11 +146,18 @@ def add_missing_columns(spark: SparkSession, df: DataFrame, table: str) -> list[
     return [f.name for f in added]
 
 
+def _norm_uri(uri: str) -> str:
+    """``file:/x``, ``file:///x`` and ``/x`` name the same local file; other schemes stay as given."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    return uri
+
+
 def _reads_location(df: DataFrame, location: str | None) -> bool:
     if not location:
         return False
-    loc = location.rstrip("/") + "/"
-    return any(f.startswith(loc) for f in df.inputFiles())
+    loc = _norm_uri(location).rstrip("/") + "/"
+    return any(_norm_uri(f).startswith(loc) for f in df.inputFiles())
 
 
 def _reads_table(spark: SparkSession, df: DataFrame, table: str) -> bool:
@@ -216,13 +223,15 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     are replaced by that one row. An unpartitioned table is rewritten whole.
     """
     target = spark.table(table)
+    # insertInto binds by position, and key joins move the key column first: every write below
+    # re-selects the table's stored column order.
     schema = target.schema
     keys = partition_columns(spark, table)
     src = align_by_name(source, schema).where(F.col(key).isNotNull()).dropDuplicates([key])
     src_keys = src.select(key)
     if not keys:
         kept = target.join(src_keys, on=key, how="left_anti")
-        new = stage(spark, kept.unionByName(src))
+        new = stage(spark, kept.unionByName(src).select(*schema.names))
         new.write.insertInto(table, overwrite=True)
         return
     matched_parts = target.join(src_keys, on=key, how="left_semi").select(*keys)
@@ -230,7 +239,7 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     part_cond = [target[k].eqNullSafe(touched[k]) for k in keys]
     in_touched = target.join(touched, on=part_cond, how="left_semi")
     survivors = in_touched.join(src_keys, on=key, how="left_anti")
-    rewritten = stage(spark, survivors.unionByName(src))
+    rewritten = stage(spark, survivors.unionByName(src).select(*schema.names))
     emptied = stage(spark, touched.join(rewritten.select(*keys).distinct(), on=[touched[k].eqNullSafe(rewritten[k]) for k in keys], how="left_anti"))
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(rewritten, keys).write.insertInto(table, overwrite=True)
