@@ -63,6 +63,8 @@ def _norm(v):
         return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -328,6 +328,16 @@ SELECT {_CURATED_COLS}, ts FROM ({_EVENT_TABLE_TS}) t
 WHERE NOT EXISTS (SELECT 1 FROM last_file p WHERE p.year IS NOT DISTINCT FROM t.year AND p.month IS NOT DISTINCT FROM t.month
                   AND p.day IS NOT DISTINCT FROM t.day AND p.hour IS NOT DISTINCT FROM t.hour)"""
 
+JSON_SCAN_SQL = "SELECT id, type, actor, repo, payload, public, created_at, org, archive_path FROM raw_events"
+
+HOURLY_MANIFEST_SQL = f"""
+WITH span AS (SELECT min({ARCHIVE_HOUR}) AS lo, max({ARCHIVE_HOUR}) AS hi FROM raw_events),
+hours AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM span),
+paths AS (SELECT hour_start, 'year=' || strftime(hour_start, '%Y') || '/month=' || strftime(hour_start, '%m') || '/day=' || strftime(hour_start, '%d')
+            || '/hour=' || CAST(hour(hour_start) AS VARCHAR) || '/' || strftime(hour_start, '%Y-%m-%d') || '-' || CAST(hour(hour_start) AS VARCHAR)
+            || '.json.gz' AS raw_path FROM hours)
+SELECT hour_start, raw_path, 'https://data.gharchive.org/' || regexp_extract(raw_path, '[^/]+$') AS source_uri FROM paths"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

@@ -172,6 +172,13 @@ def hourly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.hourly_volume_forecast(_raw(spark, root))
 
 
+def hourly_manifest(spark: SparkSession, root: str, base_uri: str = "https://data.gharchive.org") -> DataFrame:
+    """Hourly manifest over the span the raw archive's paths cover."""
+    from tidewater.sources.manifest import archive_span_manifest
+
+    return archive_span_manifest(_raw(spark, root), base_uri)
+
+
 # Texts and trips.
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
     return text.split_lines(load(spark, root, "texts"))

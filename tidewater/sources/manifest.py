@@ -47,3 +47,19 @@ def hourly_manifest(
     name = F.element_at(F.split(rel, "/"), -1)
     src = F.concat(F.lit(base_uri.rstrip("/") + "/"), rel if mirror_layout == "partitioned" else name)
     return hours.select("hour_start", rel.alias("raw_path"), src.alias("source_uri"))
+
+
+def archive_span_manifest(raw: DataFrame, base_uri: str, mirror_layout: str = "flat") -> DataFrame:
+    """Manifest of every hour from the first to the last hour an archive's paths name.
+
+    The span is one aggregate over ``archive_path``; each hour row then comes from exploding that
+    one-row span, so hours with no file in the archive are listed too.
+    """
+    from tidewater.functions.time import archive_hour
+
+    span = raw.agg(F.min(archive_hour(F.col("archive_path"))).alias("lo"), F.max(archive_hour(F.col("archive_path"))).alias("hi"))
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    rel = raw_relative_path(F.col("hour_start"))
+    name = F.element_at(F.split(rel, "/"), -1)
+    src = F.concat(F.lit(base_uri.rstrip("/") + "/"), rel if mirror_layout == "partitioned" else name)
+    return hours.select("hour_start", rel.alias("raw_path"), src.alias("source_uri"))
