@@ -149,7 +149,10 @@ def load_files_in_order(
     fs, log_path = hadoop_fs(spark, log_dir)
     fs.mkdirs(log_path)
     jvm = spark.sparkContext._jvm
+    from tidewater.sinks.tables import add_missing_columns, partition_columns
+
     loaded = 0
+    layout = None
     for path in files:
         marker = _marker_name(path)
         if marker in done:
@@ -157,7 +160,11 @@ def load_files_in_order(
         if stop_after is not None and loaded >= stop_after:
             break
         batch = curate_batch_for_table(read_events(spark, path))
-        overwrite_partitions(spark, batch, table, merge_schema=True)
+        if layout is None:
+            # Every batch has the same schema: evolve the table once, then reuse its layout.
+            add_missing_columns(spark, batch, table)
+            layout = (spark.table(table).schema, partition_columns(spark, table))
+        overwrite_partitions(spark, batch, table, known_layout=layout)
         fs.create(jvm.org.apache.hadoop.fs.Path(log_path, marker), True).close()
         loaded += 1
     return loaded

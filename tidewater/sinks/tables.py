@@ -195,20 +195,32 @@ def replace_table(
     writer.saveAsTable(table)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, merge_schema: bool = False) -> list[str]:
+def overwrite_partitions(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    merge_schema: bool = False,
+    known_layout: tuple[T.StructType, list[str]] | None = None,
+) -> list[str]:
     """Replace exactly the partitions present in ``df``; all other partitions keep their rows.
 
     Columns are aligned to the table by name. With ``merge_schema`` the table first gains the
     columns it lacks (older rows read NULL there); a type clash is an error, never a cast. An
     empty ``df`` changes nothing and rerunning with the same rows gives the same table.
+    ``known_layout`` (schema, partition columns) lets a caller that loads many batches from
+    outside the table skip the catalog lookups and the check for reading the table itself.
     Returns the columns added to the table.
     """
     added = add_missing_columns(spark, df, table) if merge_schema else []
-    target = spark.table(table).schema
-    aligned = align_by_name(df, target)
-    location, keys = describe_layout(spark, table)
-    if _reads_location(df, location):
-        aligned = stage(spark, aligned)
+    if known_layout is not None and not added:
+        target, keys = known_layout
+        aligned = align_by_name(df, target)
+    else:
+        target = spark.table(table).schema
+        aligned = align_by_name(df, target)
+        location, keys = describe_layout(spark, table)
+        if _reads_location(df, location):
+            aligned = stage(spark, aligned)
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(aligned, keys).write.insertInto(table, overwrite=True)
     return added
