@@ -226,13 +226,25 @@ def overwrite_partitions(
     return added
 
 
+def _partition_key(keys: Sequence[str]):
+    """One string per partition, NULL-safe, built only from partition columns (so it prunes)."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+
+
+def _partition_key_value(row, keys: Sequence[str]) -> str:
+    return "\u0001".join("\u0000" if row[k] is None else str(row[k]) for k in keys)
+
+
 def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -> None:
     """Row-level upsert on ``key``: matched rows take the source row, new keys are inserted.
 
-    Copy-on-write at partition granularity: only partitions holding a matched row or receiving a
-    source row are rewritten, from a staged copy; untouched partitions are never read or written.
-    Several source rows for one key collapse to one (any of them); all target rows of a matched key
-    are replaced by that one row. An unpartitioned table is rewritten whole.
+    Copy-on-write at partition granularity. Finding where matched keys live reads only the key
+    and partition columns; the touched partitions (those holding a matched row or receiving a
+    source row) are then read through a filter on partition columns alone, so untouched
+    partitions are pruned at planning time and never read or written. The touched partition
+    list is metadata-sized (bounded by the table's partition count). Several source rows for one
+    key collapse to one (any of them); all target rows of a matched key are replaced by it. An
+    unpartitioned table is rewritten whole. Staged copies live in the shared checkpoint folder.
     """
     target = spark.table(table)
     # insertInto binds by position, and key joins move the key column first: every write below
@@ -240,23 +252,28 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     schema = target.schema
     keys = partition_columns(spark, table)
     src = align_by_name(source, schema).where(F.col(key).isNotNull()).dropDuplicates([key])
+    src = stage(spark, src)
     src_keys = src.select(key)
     if not keys:
         kept = target.join(src_keys, on=key, how="left_anti")
         new = stage(spark, kept.unionByName(src).select(*schema.names))
         new.write.insertInto(table, overwrite=True)
         return
-    matched_parts = target.join(src_keys, on=key, how="left_semi").select(*keys)
-    touched = matched_parts.unionByName(src.select(*keys)).distinct()
-    part_cond = [target[k].eqNullSafe(touched[k]) for k in keys]
-    in_touched = target.join(touched, on=part_cond, how="left_semi")
+    matched_parts = target.select(key, *keys).join(src_keys, on=key, how="left_semi").select(*keys)
+    touched = [
+        _partition_key_value(r, keys) for r in matched_parts.unionByName(src.select(*keys)).distinct().collect()
+    ]
+    if not touched:
+        return
+    in_touched = target.where(_partition_key(keys).isin(touched))
     survivors = in_touched.join(src_keys, on=key, how="left_anti")
     rewritten = stage(spark, survivors.unionByName(src).select(*schema.names))
-    emptied = stage(spark, touched.join(rewritten.select(*keys).distinct(), on=[touched[k].eqNullSafe(rewritten[k]) for k in keys], how="left_anti"))
+    remaining = {_partition_key_value(r, keys) for r in rewritten.select(*keys).distinct().collect()}
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(rewritten, keys).write.insertInto(table, overwrite=True)
-    for row in emptied.toLocalIterator():
-        spec = ", ".join(f"`{k}` = {_sql_literal(row[k])}" for k in keys)
+    for part in sorted(set(touched) - remaining):
+        values = [None if v == "\u0000" else v for v in part.split("\u0001")]
+        spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in zip(keys, values))
         spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(table)
 
