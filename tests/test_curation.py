@@ -154,3 +154,20 @@ def test_session_zone_does_not_move_partitions(spark, archive, scratch):
         append_parquet(curation.curate_events(raw), dest)
     hours = sorted(r["hour"] for r in spark.read.parquet(dest).where("hour IS NOT NULL").select("hour").distinct().collect())
     assert hours == [0, 1]
+
+
+def test_curated_folders_are_unpadded(spark, archive, scratch):
+    root, h0, h1 = archive
+    dest = f"{scratch}/curated"
+    curation.curate_to_parquet(spark, h1, dest)
+    assert os.path.isdir(os.path.join(dest, "year=2024", "month=1", "day=2", "hour=1"))
+    assert os.path.isdir(os.path.join(dest, "year=2024", "month=1", "day=2", "hour=0"))
+
+
+def test_totals_over_no_rows_are_zero(spark):
+    from tidewater.operators.fields import total_commits
+    from tidewater.operators.text import corpus_vowel_total
+    from tidewater.schemas import RAW_EVENT_SCHEMA
+
+    assert corpus_vowel_total(spark.createDataFrame([], "text_id bigint, body string")).first()["vowels"] == 0
+    assert total_commits(spark.createDataFrame([], RAW_EVENT_SCHEMA)).first()["total_commits"] == 0

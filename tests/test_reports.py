@@ -46,6 +46,7 @@ JOBS = {
     "event_type_census": (reports.event_type_census, ref.EVENT_TYPE_CENSUS_SQL),
     "partition_inventory": (reports.partition_inventory, ref.PARTITION_INVENTORY_SQL),
     "load_reconciliation": (reports.load_reconciliation, ref.LOAD_RECONCILIATION_SQL),
+    "hourly_manifest": (reports.hourly_manifest, ref.HOURLY_MANIFEST_SQL),
     "typed_rows": (trips.typed_rows, ref.TYPED_ROWS_SQL),
     "table_scan": (trips.table_scan, ref.TABLE_SCAN_SQL),
     "create_table": (trips.create_table, ref.CREATE_TABLE_SQL),

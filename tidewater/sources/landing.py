@@ -100,6 +100,9 @@ def land_archives(
     ``status`` is ``landed_status`` with the landed size in ``bytes``, or ``failed_status`` with 0
     when the source could not be read. Returns the status rows read back from ``status_path``.
     """
+    from tidewater.session import pin_utc
+
+    pin_utc(spark)
     n = max(1, spark.sparkContext.defaultParallelism * 4)
     spread = manifest.select("hour_start", "raw_path", "source_uri").repartition(n)
     transfer = make_transfer(dest_root, landed_status, failed_status)

@@ -35,6 +35,9 @@ def hourly_manifest(
     ``<base_uri>/<YYYY-MM-DD-H>.json.gz`` for a flat mirror, or ``<base_uri>/<raw_path>`` for a
     mirror laid out like the raw zone. A reversed range gives an empty manifest.
     """
+    from tidewater.session import pin_utc
+
+    pin_utc(spark)
     end = end or start
     t0 = dt.datetime(start.year, start.month, start.day)
     t1 = dt.datetime(end.year, end.month, end.day, 23)
