@@ -128,3 +128,11 @@ def test_merge_by_key(spark, partition_by):
     assert got == {1: (2, 8.0), 2: (2, 9.0), 3: (2, 7.0), 4: (1, 4.0)}
     tables.merge_by_key(spark, source, name, key="trip_id")
     assert spark.table(name).count() == 4
+
+
+def test_provider_detection(spark):
+    name = _name("trips")
+    tables.ensure_table(spark, name, TRIPS_SCHEMA)
+    assert tables.table_provider(spark, name) == "parquet"
+    assert not tables.is_table_format("parquet") and tables.is_table_format("iceberg")
+    assert tables.table_provider(spark, _name("missing")) is None

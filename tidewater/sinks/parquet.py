@@ -42,7 +42,8 @@ def count_files(spark: SparkSession, path: str) -> dict[str, int]:
         if name.startswith("_") or name.startswith("."):
             continue
         rel = status.getPath().toUri().getPath()[len(base):]
-        counts[rel.rsplit("/", 1)[0] if "/" in rel else ""] = counts.get(rel.rsplit("/", 1)[0] if "/" in rel else "", 0) + 1
+        folder = rel.rsplit("/", 1)[0] if "/" in rel else ""
+        counts[folder] = counts.get(folder, 0) + 1
     return counts
 
 

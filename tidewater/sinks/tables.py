@@ -9,6 +9,7 @@ natively; the functions here express them with portable DataFrame/SQL calls.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,25 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return describe_layout(spark, table)[1]
 
 
+# Spark's built-in file sources; any other provider is treated as a V2 table format.
+FILE_SOURCE_PROVIDERS = ("parquet", "orc", "json", "csv", "avro", "text", "hive")
+
+
+def table_provider(spark: SparkSession, table: str) -> str | None:
+    """The table's provider (``parquet``, ``iceberg``, ...), or None when the table is missing."""
+    if not table_exists(spark, table):
+        return None
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect():
+        if (r[0] or "").strip() == "Provider":
+            return (r[1] or "").strip().lower()
+    return None
+
+
+def is_table_format(provider: str | None) -> bool:
+    """True for V2 table formats, which take ``writeTo`` and ``MERGE INTO`` natively."""
+    return provider is not None and provider not in FILE_SOURCE_PROVIDERS
+
+
 def conform_to_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind columns by position to a table schema: rename, then cast to the table's types.
 
@@ -187,6 +207,14 @@ def replace_table(
     plan that reads it.
     """
     ensure_namespace(spark, table)
+    if is_table_format(provider):
+        # Table formats replace atomically, even from a plan that reads the table (not exercised
+        # by this package's tests, which run without a table-format runtime).
+        v2 = df.writeTo(table).using(provider)
+        if partition_by:
+            v2 = v2.partitionedBy(*[F.col(c) for c in partition_by])
+        v2.createOrReplace()
+        return
     if _reads_table(spark, df, table):
         df = stage(spark, df)
     writer = cluster_by(df, list(partition_by)).write.mode("overwrite").format(provider)
@@ -211,6 +239,13 @@ def overwrite_partitions(
     outside the table skip the catalog lookups and the check for reading the table itself.
     Returns the columns added to the table.
     """
+    if known_layout is None and is_table_format(table_provider(spark, table)):
+        # Table formats overwrite partitions and merge schemas natively (untested here).
+        v2 = df.writeTo(table)
+        if merge_schema:
+            v2 = v2.option("mergeSchema", "true")
+        v2.overwritePartitions()
+        return []
     added = add_missing_columns(spark, df, table) if merge_schema else []
     if known_layout is not None and not added:
         target, keys = known_layout
@@ -246,6 +281,16 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     key collapse to one (any of them); all target rows of a matched key are replaced by it. An
     unpartitioned table is rewritten whole. Staged copies live in the shared checkpoint folder.
     """
+    if is_table_format(table_provider(spark, table)):
+        # Table formats merge rows natively (untested here).
+        view = f"merge_source_{uuid.uuid4().hex[:12]}"
+        source.where(F.col(key).isNotNull()).dropDuplicates([key]).createOrReplaceTempView(view)
+        spark.sql(
+            f"MERGE INTO {_quote(table)} t USING {view} s ON t.`{key}` = s.`{key}` "
+            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        )
+        spark.catalog.dropTempView(view)
+        return
     target = spark.table(table)
     # insertInto binds by position, and key joins move the key column first: every write below
     # re-selects the table's stored column order.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.schemas import CURATION_READ_SCHEMA
@@ -30,8 +31,6 @@ def read_events(
     files = [paths] if isinstance(paths, str) else list(paths)
     df = reader.json(files)
     if with_source:
-        from pyspark.sql import functions as F
-
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return df
 
@@ -61,13 +60,12 @@ def read_period(
     if hour is not None:
         leaf = period_prefix(root, year, month, day, hour)
         df = read_events(spark, leaf, schema)
-        from pyspark.sql import functions as F
-
         return df.withColumns({"year": F.lit(year), "month": F.lit(month), "day": F.lit(day), "hour": F.lit(hour)})
     prefix = period_prefix(root, year, month, day)
     reader = spark.read.option("mode", "PERMISSIVE").option("basePath", root.rstrip("/"))
     if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()), T.StructField("day", T.IntegerType()), T.StructField("hour", T.IntegerType())]))
+        keys = [T.StructField(k, T.IntegerType()) for k in ("year", "month", "day", "hour")]
+        reader = reader.schema(T.StructType(schema.fields + keys))
     return reader.json(f"{prefix}/hour=*/*")
 
 
