@@ -47,6 +47,8 @@ JOBS = {
     "partition_inventory": (reports.partition_inventory, ref.PARTITION_INVENTORY_SQL),
     "load_reconciliation": (reports.load_reconciliation, ref.LOAD_RECONCILIATION_SQL),
     "hourly_manifest": (reports.hourly_manifest, ref.HOURLY_MANIFEST_SQL),
+    "archive_gap_report": (reports.archive_gap_report, ref.ARCHIVE_GAP_REPORT_SQL),
+    "account_first_seen": (reports.account_first_seen, ref.ACCOUNT_FIRST_SEEN_SQL),
     "typed_rows": (trips.typed_rows, ref.TYPED_ROWS_SQL),
     "table_scan": (trips.table_scan, ref.TABLE_SCAN_SQL),
     "create_table": (trips.create_table, ref.CREATE_TABLE_SQL),

@@ -203,6 +203,18 @@ def repo_first_seen(raw: DataFrame) -> DataFrame:
     return out.where(F.col("first_at").isNotNull())
 
 
+def account_first_seen(raw: DataFrame) -> DataFrame:
+    """First and last event time of each account over all rows and types, with distinct events.
+
+    Accounts whose rows all lack a valid time are left out.
+    """
+    r = with_event_time(raw.where(F.col("actor.id").isNotNull())).select(F.col("actor.id").alias("user_id"), "id", "event_time")
+    out = r.groupBy("user_id").agg(
+        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"), F.countDistinct("id").alias("events")
+    )
+    return out.where(F.col("first_at").isNotNull())
+
+
 def repo_name_history(raw: DataFrame) -> DataFrame:
     """Every name of repositories seen under two or more names, ranked by when each appeared."""
     r = (

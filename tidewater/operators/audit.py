@@ -75,3 +75,32 @@ def partition_inventory(table: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
     )
+
+
+def archive_gap_report(raw: DataFrame) -> DataFrame:
+    """Every hour of the archive's span with its file's rows, kept rows and a status.
+
+    status is ``missing`` for an hour with no file (no row names it), ``no_kept_rows`` for a file
+    whose rows are all dropped by the type filter, otherwise ``ok``. The span runs from the first
+    to the last hour the paths name; hours come from exploding that one-row span.
+    """
+    from tidewater.sources.manifest import raw_relative_path
+
+    per_file = with_archive_hour(raw).groupBy("archive_hour").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.coalesce(kept(), F.lit(False))).alias("kept_rows")
+    )
+    span = per_file.agg(F.min("archive_hour").alias("lo"), F.max("archive_hour").alias("hi"))
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    out = hours.join(per_file, hours.hour_start == per_file.archive_hour, "left")
+    status = (
+        F.when(F.col("raw_rows").isNull(), F.lit("missing"))
+        .when(F.col("kept_rows") == 0, F.lit("no_kept_rows"))
+        .otherwise(F.lit("ok"))
+    )
+    return out.select(
+        "hour_start",
+        raw_relative_path(F.col("hour_start")).alias("raw_path"),
+        F.coalesce("raw_rows", F.lit(0).cast("bigint")).alias("raw_rows"),
+        F.coalesce("kept_rows", F.lit(0).cast("bigint")).alias("kept_rows"),
+        status.alias("status"),
+    )

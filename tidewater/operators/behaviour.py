@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_hour_start
 from tidewater.operators.events import kept_timed, with_event_time
+from tidewater.session import checkpoint_root
 
 
 def bot_scores(raw: DataFrame) -> DataFrame:
@@ -67,7 +68,10 @@ def hourly_volume_forecast(raw: DataFrame, horizon_hours: int = 24) -> DataFrame
     Columns: hour_start, event_type, forecast, history_hours, step.
     """
     k = kept_timed(raw).select(F.col("type").alias("event_type"), "hour_start", "id")
-    counts = k.groupBy("event_type", "hour_start").agg(F.countDistinct("id").alias("n"))
+    # The hourly counts (types x hours, small) feed four consumers; checkpointing them once in
+    # the shared folder means the archive is scanned once.
+    checkpoint_root(raw.sparkSession)
+    counts = k.groupBy("event_type", "hour_start").agg(F.countDistinct("id").alias("n")).checkpoint(eager=True)
     first_hour = counts.select(F.min("hour_start")).scalar()
     last_hour = counts.select(F.max("hour_start")).scalar()
     history_hours = (F.unix_seconds(last_hour) - F.unix_seconds(first_hour)) / F.lit(3600) + F.lit(1)

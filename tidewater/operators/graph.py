@@ -53,14 +53,16 @@ def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 200,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank over the undirected account-repository graph (ranks sum to 1).
 
-    r(v) = (1 - d)/N + d * sum over neighbours u of r(u)/deg(u). Iterates until the largest
-    relative change in one round is below ``tolerance``. Returns (node_kind, node_id, rank).
+    r(v) = (1 - d)/N + d * sum over neighbours u of r(u)/deg(u). Every ``check_every`` rounds the
+    ranks (one row per node, small next to the edges) are checkpointed and the largest relative
+    change is measured; iteration stops below ``tolerance``, which bounds the remaining error by
+    about ``tolerance * d / (1 - d)``. Returns (node_kind, node_id, rank).
     """
     checkpoint_root(spark)
     directed = edges.select(
@@ -76,7 +78,12 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "node_kind string, node_id bigint, rank double")
     base = (1.0 - damping) / n
-    ranks = degree.select(F.col("src_kind").alias("kind"), F.col("src_id").alias("id"), F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    # Start from degree / total degree: without damping that is the walk's stationary
+    # distribution on an undirected graph, so far fewer rounds are needed than from uniform.
+    total_degree = directed.count()
+    ranks = degree.select(
+        F.col("src_kind").alias("kind"), F.col("src_id").alias("id"), (F.col("deg") / F.lit(float(total_degree))).alias("rank")
+    ).checkpoint(eager=True)
     for i in range(1, max_rounds + 1):
         contrib = (
             directed.join(ranks, (directed.src_kind == ranks.kind) & (directed.src_id == ranks.id))

@@ -338,6 +338,22 @@ paths AS (SELECT hour_start, 'year=' || strftime(hour_start, '%Y') || '/month='
             || '.json.gz' AS raw_path FROM hours)
 SELECT hour_start, raw_path, 'https://data.gharchive.org/' || regexp_extract(raw_path, '[^/]+$') AS source_uri FROM paths"""
 
+ACCOUNT_FIRST_SEEN_SQL = f"""
+SELECT actor.id AS user_id, min(event_time) AS first_at, max(event_time) AS last_at, count(DISTINCT id) AS events
+FROM ({_EV}) e WHERE actor.id IS NOT NULL GROUP BY ALL HAVING min(event_time) IS NOT NULL"""
+
+ARCHIVE_GAP_REPORT_SQL = f"""
+WITH files AS (SELECT archive_hour, count(*) AS raw_rows, count(*) FILTER (WHERE coalesce({KEPT}, false)) AS kept_rows
+               FROM ({_EV}) e GROUP BY archive_hour),
+hours AS (SELECT unnest(generate_series(min(archive_hour), max(archive_hour), INTERVAL 1 HOUR)) AS hour_start FROM files)
+SELECT hour_start,
+  'year=' || strftime(hour_start, '%Y') || '/month=' || strftime(hour_start, '%m') || '/day=' || strftime(hour_start, '%d')
+    || '/hour=' || CAST(hour(hour_start) AS VARCHAR) || '/' || strftime(hour_start, '%Y-%m-%d') || '-' || CAST(hour(hour_start) AS VARCHAR)
+    || '.json.gz' AS raw_path,
+  coalesce(raw_rows, 0) AS raw_rows, coalesce(kept_rows, 0) AS kept_rows,
+  CASE WHEN raw_rows IS NULL THEN 'missing' WHEN kept_rows = 0 THEN 'no_kept_rows' ELSE 'ok' END AS status
+FROM hours LEFT JOIN files ON files.archive_hour = hours.hour_start"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

@@ -108,6 +108,10 @@ def repo_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return activity.repo_first_seen(_raw(spark, root))
 
 
+def account_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return activity.account_first_seen(_raw(spark, root))
+
+
 def repo_name_history(spark: SparkSession, root: str) -> DataFrame:
     return activity.repo_name_history(_raw(spark, root))
 
@@ -141,6 +145,10 @@ def event_type_census(spark: SparkSession, root: str) -> DataFrame:
     return audit.event_type_census(_raw(spark, root))
 
 
+def archive_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit.archive_gap_report(_raw(spark, root))
+
+
 def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return audit.partition_inventory(load(spark, root, "event_table"))
