@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.curate import curate_events, kept
 from tidewater.functions.time import parse_event_time
+from tidewater.operators.curate import curate_events, kept
 from tidewater.schemas import CURATED_COLUMNS, PARTITION_KEYS, curated_schema
-from tidewater.session import pin_utc
+from tidewater.session import hadoop_fs, pin_utc
 from tidewater.sinks.parquet import append_parquet
-from tidewater.sinks.tables import ensure_table, overwrite_partitions
+from tidewater.sinks.tables import add_missing_columns, ensure_namespace, ensure_table, overwrite_partitions, partition_columns
 from tidewater.sources.events import read_events
 
-# Table properties of the curated catalog table: Parquet files compressed with zstd.
-CURATED_TABLE_PROPERTIES = {"write.format.default": "parquet", "parquet.compression": "zstd"}
+# Properties of the curated catalog table: Parquet data files, and acceptance of incoming
+# schemas with extra columns (honoured by table formats; built-in tables evolve through
+# ``overwrite_partitions(merge_schema=True)``).
+CURATED_TABLE_PROPERTIES = {"write.format.default": "parquet", "write.spark.accept-any-schema": "true"}
 
 
 def curate_to_parquet(spark: SparkSession, source: str | Sequence[str], destination: str) -> None:
@@ -103,23 +106,17 @@ def curate_with_quarantine(spark: SparkSession, raw: DataFrame, curated_path: st
     pin_utc(spark)
     good, quarantine = split_quarantine(raw)
     append_parquet(good, curated_path)
-    from tidewater.sinks.tables import ensure_namespace
-
     ensure_namespace(spark, quarantine_table)
     quarantine.write.mode("append").format("parquet").saveAsTable(quarantine_table)
     return spark.table(quarantine_table)
 
 
 def _marker_name(path: str) -> str:
-    import hashlib
-
     return hashlib.sha1(path.encode("utf-8")).hexdigest() + ".committed"
 
 
 def committed_files(spark: SparkSession, log_dir: str) -> set[str]:
     """Marker names of files whose table load has committed (the log holds one marker per file)."""
-    from tidewater.session import hadoop_fs
-
     fs, p = hadoop_fs(spark, log_dir)
     if not fs.exists(p):
         return set()
@@ -141,16 +138,12 @@ def load_files_in_order(
     redone, which is safe because partition overwrite is idempotent. ``stop_after`` ends the run
     after that many loads (to pause a backfill). Returns the number of files loaded in this run.
     """
-    from tidewater.session import hadoop_fs
-
     pin_utc(spark)
     ensure_event_table(spark, table)
     done = committed_files(spark, log_dir)
     fs, log_path = hadoop_fs(spark, log_dir)
     fs.mkdirs(log_path)
     jvm = spark.sparkContext._jvm
-    from tidewater.sinks.tables import add_missing_columns, partition_columns
-
     loaded = 0
     layout = None
     for path in files:

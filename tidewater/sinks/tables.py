@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import conf_override
+from tidewater.session import checkpoint_root, conf_override
 from tidewater.sinks.parquet import cluster_by
 
 
@@ -188,8 +188,6 @@ def _reads_table(spark: SparkSession, df: DataFrame, table: str) -> bool:
 
 def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, cutting its lineage to the source files."""
-    from tidewater.session import checkpoint_root
-
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
 
