@@ -30,3 +30,28 @@ def test_curation_runs_without_python(spark, tmp_path):
     plan = _plan(curate_events(read_events(spark, str(path))))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [In(type" in plan
+
+
+def _exchanges_fed_by_partial_aggregates(plan: str) -> bool:
+    """Every hash exchange in the plan sits directly on a partial (map-side) aggregate."""
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            child = next((x for x in lines[i + 1 :] if x.strip()), "")
+            if "HashAggregate" not in child and "ObjectHashAggregate" not in child and "SortAggregate" not in child:
+                return False
+    return True
+
+
+def test_hot_key_reports_combine_before_shuffles(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (
+        reports.daily_active_users,
+        reports.org_activity_daily,
+        reports.hourly_distinct_repos,
+        reports.dedup_events,
+        reports.event_type_census,
+        reports.commits_by_repo_day,
+        reports.push_size_quantiles,
+    ):
+        assert _exchanges_fed_by_partial_aggregates(_plan(job(spark, root))), job.__name__

@@ -136,3 +136,13 @@ def test_provider_detection(spark):
     assert tables.table_provider(spark, name) == "parquet"
     assert not tables.is_table_format("parquet") and tables.is_table_format("iceberg")
     assert tables.table_provider(spark, _name("missing")) is None
+
+
+def test_merge_moves_rows_out_of_the_null_partition(spark):
+    name = _event_table(spark)
+    seed = _rows(spark, [(1, "a", None, None, None, None), (2, "b", 2024, 1, 1, 0), (3, "c", 2024, 1, 1, 5)])
+    tables.overwrite_partitions(spark, seed, name)
+    source = _rows(spark, [(1, "a2", 2024, 1, 1, 0), (3, "c2", 2024, 1, 1, 6)])
+    tables.merge_by_key(spark, source, name, key="k")
+    got = sorted((r["k"], r["v"], r["hour"]) for r in spark.table(name).collect())
+    assert got == [(1, "a2", 0), (2, "b", 0), (3, "c2", 6)]
