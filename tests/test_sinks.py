@@ -35,8 +35,9 @@ def test_compact_keeps_rows_one_file_per_partition(spark, scratch):
     for i in range(4):
         pq.append_parquet(_rows(spark, [(i, "x", 2024, 1, 1, i % 2), (i, "y", None, None, None, None)]), path)
     before = rows_of(spark.read.parquet(path))
-    pq.compact_parquet(spark, path)
+    retired = pq.compact_parquet(spark, path)
     assert rows_of(spark.read.parquet(path)) == before
+    assert rows_of(spark.read.parquet(retired)) == before
     counts = pq.count_files(spark, path)
     assert counts and all(n == 1 for n in counts.values())
 

@@ -47,14 +47,16 @@ def count_files(spark: SparkSession, path: str) -> dict[str, int]:
     return counts
 
 
-def compact_parquet(spark: SparkSession, path: str, partition_by: Sequence[str] = PARTITION_KEYS) -> None:
+def compact_parquet(spark: SparkSession, path: str, partition_by: Sequence[str] = PARTITION_KEYS) -> str:
     """Rewrite a partitioned dataset in place so each partition holds exactly one file.
 
     The compacted copy is written and committed in a sibling folder first; only then is it swapped
-    in with two directory renames and the old copy removed. A reader therefore sees the complete
-    old dataset or the complete new one (or, between the two renames, no dataset and an error),
-    never a mix. Rows, partition keys and the NULL partition are unchanged. One shuffle by the keys
-    sends each partition to a single task, which writes it as one file.
+    in with two directory renames. A reader therefore sees the complete old dataset or the complete
+    new one (or, between the two renames, no dataset and an error), never a mix. The old files are
+    not deleted: they stay complete under the returned ``<path>.retired-<id>`` folder, so reads
+    already in flight finish, and the caller removes that folder once no reader needs it. Rows,
+    partition keys and the NULL partition are unchanged. One shuffle by the keys sends each
+    partition to a single task, which writes it as one file.
     """
     root = path.rstrip("/")
     token = uuid.uuid4().hex[:10]
@@ -70,4 +72,4 @@ def compact_parquet(spark: SparkSession, path: str, partition_by: Sequence[str]
     if not fs.rename(staged_path, root_path):
         fs.rename(retired_path, root_path)
         raise OSError(f"could not move the compacted copy into {root}")
-    fs.delete(retired_path, True)
+    return retired
