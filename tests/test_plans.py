@@ -55,3 +55,9 @@ def test_hot_key_reports_combine_before_shuffles(spark, data_dir):
         reports.push_size_quantiles,
     ):
         assert _exchanges_fed_by_partial_aggregates(_plan(job(spark, root))), job.__name__
+
+
+def test_sessions_shuffle_events_once(spark, data_dir):
+    df = reports.user_sessions(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in _plan(df)

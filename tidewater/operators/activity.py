@@ -289,18 +289,26 @@ def user_sessions(raw: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
         .select(F.col("actor.id").alias("user_id"), "id", F.unix_seconds("event_time").alias("s"))
         .distinct()
         .withColumn("bucket", F.floor(F.col("s") / F.lit(bucket_seconds)))
+        .where(F.col("bucket").isNotNull())
     )
     w1 = Window.partitionBy("user_id", "bucket").orderBy("s")
     local = ev.withColumn(
         "starts", F.coalesce((F.col("s") - F.lag("s").over(w1)) > gap_seconds, F.lit(True)).cast("int")
     ).withColumn("local", F.sum("starts").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    spans = local.groupBy("user_id", "bucket", "local").agg(F.min("s").alias("ls"), F.max("s").alias("le"))
+    # Each span also carries max(id), and the tagged rows keep only spans where it is not NULL
+    # (true of every span: each holds at least one event). This keeps ``id`` in both branches;
+    # with the bucket filter above (which the join would otherwise infer for one branch only),
+    # their plans below the (user, bucket) shuffle are identical and Spark reuses that exchange:
+    # the events are scanned, deduplicated and shuffled once.
+    spans = local.groupBy("user_id", "bucket", "local").agg(
+        F.min("s").alias("ls"), F.max("s").alias("le"), F.max("id").alias("last_id")
+    )
     w2 = Window.partitionBy("user_id").orderBy("ls")
     stitched = spans.withColumn(
         "starts", F.coalesce((F.col("ls") - F.lag("le").over(w2)) > gap_seconds, F.lit(True)).cast("int")
     ).withColumn("session", F.sum("starts").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    mapping = stitched.select("user_id", "bucket", "local", "session")
-    tagged = local.join(mapping, ["user_id", "bucket", "local"])
+    mapping = stitched.select("user_id", "bucket", "local", "session", "last_id")
+    tagged = local.join(mapping, ["user_id", "bucket", "local"]).where(F.col("last_id").isNotNull())
     out = tagged.groupBy("user_id", "session").agg(
         F.min("s").alias("start_s"), F.max("s").alias("end_s"), F.countDistinct("id").alias("events")
     )
