@@ -103,8 +103,10 @@ def land_archives(
     when the source could not be read. Returns the status rows read back from ``status_path``.
     """
     pin_utc(spark)
-    n = max(1, spark.sparkContext.defaultParallelism * 4)
-    spread = manifest.select("hour_start", "raw_path", "source_uri").repartition(n)
+    rows = manifest.select("hour_start", "raw_path", "source_uri")
+    # One transfer per task at most: a manifest has a row per hour, so this stays small.
+    n = max(1, min(rows.count(), spark.sparkContext.defaultParallelism * 4))
+    spread = rows.repartition(n)
     transfer = make_transfer(dest_root, landed_status, failed_status)
     spread.mapInPandas(transfer, STATUS_SCHEMA).write.mode("errorifexists").parquet(status_path)
     return spark.read.parquet(status_path)
