@@ -104,7 +104,7 @@ def land_archives(
     """
     pin_utc(spark)
     rows = manifest.select("hour_start", "raw_path", "source_uri")
-    # One transfer per task at most: a manifest has a row per hour, so this stays small.
+    # Never more tasks than transfers; a manifest has one row per hour, so counting it is cheap.
     n = max(1, min(rows.count(), spark.sparkContext.defaultParallelism * 4))
     spread = rows.repartition(n)
     transfer = make_transfer(dest_root, landed_status, failed_status)
