@@ -171,3 +171,11 @@ def test_totals_over_no_rows_are_zero(spark):
 
     assert corpus_vowel_total(spark.createDataFrame([], "text_id bigint, body string")).first()["vowels"] == 0
     assert total_commits(spark.createDataFrame([], RAW_EVENT_SCHEMA)).first()["total_commits"] == 0
+
+
+def test_empty_archive_folder_reads_as_no_rows(spark, tmp_path):
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    df = curation.curate_events(ev.read_events(spark, str(empty)))
+    assert df.count() == 0
+    assert df.columns == list(CURATED_COLUMNS)
