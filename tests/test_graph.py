@@ -57,3 +57,34 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
     for node, i in idx.items():
         assert got[node] == pytest.approx(rank[i], rel=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_graph_jobs_on_archive_tables(spark, data_dir, folder):
+    import os
+
+    from tests.conftest import duck
+    from tidewater.plans import reports
+
+    root = os.path.join(data_dir, folder)
+    pairs = duck(root).execute(
+        "SELECT DISTINCT actor.id, repo.id FROM raw_events WHERE type IN "
+        "('PushEvent', 'ForkEvent', 'PublicEvent', 'WatchEvent', 'PullRequestEvent') "
+        "AND actor.id IS NOT NULL AND repo.id IS NOT NULL"
+    ).fetchall()
+    got = {r["repository_id"]: (r["component"], r["size"]) for r in reports.user_repo_components(spark, root).collect()}
+    assert got == _union_find(pairs)
+
+    nodes = sorted({("user", u) for u, _ in pairs} | {("repository", r) for _, r in pairs})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[("user", u)] for u, r in pairs] + [idx[("repository", r)] for u, r in pairs])
+    dst = np.array([idx[("repository", r)] for u, r in pairs] + [idx[("user", u)] for u, r in pairs])
+    deg = np.bincount(src, minlength=n).astype(float)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        rank = 0.15 / n + 0.85 * np.bincount(dst, weights=rank[src] / deg[src], minlength=n)
+    ranks = {(r["node_kind"], r["node_id"]): r["rank"] for r in reports.actor_repo_pagerank(spark, root).collect()}
+    assert set(ranks) == set(nodes)
+    worst = max(abs(ranks[node] - rank[i]) / rank[i] for node, i in idx.items())
+    assert worst < 1e-4
