@@ -179,3 +179,18 @@ def test_empty_archive_folder_reads_as_no_rows(spark, tmp_path):
     df = curation.curate_events(ev.read_events(spark, str(empty)))
     assert df.count() == 0
     assert df.columns == list(CURATED_COLUMNS)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_curating_a_union_equals_the_union_of_curated_parts(spark, data_dir, seed):
+    from tests.conftest import rows_of
+
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_events.parquet"))
+    left, right = raw.randomSplit([0.5, 0.5], seed=seed)
+    left, right = left.cache(), right.cache()
+    whole = curation.curate_events(left.unionByName(right))
+    parts = curation.curate_events(left).unionByName(curation.curate_events(right))
+    assert rows_of(whole) == rows_of(parts)
+    assert rows_of(whole) == rows_of(curation.curate_events(raw))
+    left.unpersist()
+    right.unpersist()
