@@ -23,30 +23,62 @@ def activity_edges(raw: DataFrame) -> DataFrame:
     )
 
 
-def repo_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each repository with the smallest repository id reachable through shared accounts.
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns a and b, of one orderable type).
 
-    Min-label propagation over the bipartite graph: accounts take the smallest label of their
-    repositories, repositories the smallest label of their accounts, until no label falls.
-    Returns (repository_id, component, size).
+    ``component`` is the smallest node reachable. Alternating star rounds: first every larger
+    neighbour of a node is linked to the node's smallest neighbour, then every smaller one. The
+    number of links never grows and long chains shrink fast, so few rounds are needed; they go on
+    until none changes a link. A link from a node to itself keeps a node that has no other.
     """
     checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("repository_id").distinct().withColumn("label", F.col("repository_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        user_label = edges.join(labels, "repository_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        pulled = edges.join(user_label, "user_id").groupBy("repository_id").agg(F.min("label").alias("pulled"))
-        new_labels = (
-            labels.join(pulled, "repository_id", "left")
-            .select("repository_id", F.least("label", F.coalesce("pulled", "label")).alias("label"), (F.col("pulled") < F.col("label")).alias("fell"))
-            .checkpoint(eager=True)
+    links = links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = links.where("a != b").distinct().checkpoint()
+
+    def relink(both: DataFrame) -> DataFrame:
+        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        return both.join(least, "a").select("a", "b", F.least("a", "least").alias("least"))
+
+    def state(links: DataFrame):
+        return links.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    before = state(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = relink(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        small = relink(down)
+        links = (
+            small.select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(small.select("a", F.col("least").alias("b")))
+            .where("a != b")
+            .distinct()
+            .checkpoint()
         )
-        changed = new_labels.where(F.col("fell")).limit(1).count()
-        labels = new_labels.drop("fell")
-        if changed == 0:
+        after = state(links)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("repository_id", F.col("label").alias("component"), "size")
+        before = after
+    return nodes.join(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def repo_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Label each repository with the smallest repository id reachable through shared accounts.
+
+    Repositories and accounts are the nodes of one graph, repositories ordered first, so the smallest
+    node of a component is a repository. Returns (repository_id, component, size).
+    """
+
+    def node(kind: int, column: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+
+    found = connected_components(spark, edges.select(node(0, "repository_id").alias("a"), node(1, "user_id").alias("b")))
+    labels = found.where("node.kind = 0").select(F.col("node.id").alias("repository_id"), F.col("component.id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("repository_id", "component", "size")
 
 
 def pagerank(

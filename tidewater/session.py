@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,3 +62,14 @@ def hadoop_fs(spark: SparkSession, path: str):
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors of the session, once per Spark application."""
+    sc = spark.sparkContext
+    if getattr(sc, "_tidewater_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tidewater-package-"), "tidewater"), "zip", os.path.dirname(package), "tidewater")
+    sc.addPyFile(archive)
+    sc._tidewater_shipped = True
