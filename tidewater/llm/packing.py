@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -127,32 +128,48 @@ class Packer:
 class CachedTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, remembering each word's ids.
 
-    White space separates the tokenizer's own pieces, so a text's ids are those of its words in
-    order. ASCII letters are lowered before the lookup, as the tokenizer does itself, unless the text
-    may hold a special token. The memory is emptied when it holds ``most`` words.
+    Meant for tokenizers that lower ASCII letters and first split a text at white space and between
+    letters and punctuation. A text's ids are then those of its words in order, and a plain word, with
+    or without a closing punctuation mark, goes straight to the merges. Texts that may hold a special
+    token keep their letter case. The memory is emptied when it holds ``most`` words.
     """
 
     def __init__(self, path: str, most: int = 400_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.most, self.known = most, {}
 
     def __call__(self, text: bytes) -> bytes:
         words = (text if b"<|" in text else text.lower()).split()
+        known = self.known
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(known.__getitem__, words))
         except KeyError:
             pass
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = list(set(words) - self.known.keys())
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for word, found in zip(part, self.encode([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if len(known) > self.most:
+            known.clear()
+        odd = []
+        for word in {w for w in words if w not in known}:
+            plain = word.rstrip(b".,")
+            letters = plain.decode()
+            if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
+                known[word] = self._piece(plain) + (self._piece(word[len(plain) :]) if len(plain) < len(word) else b"")
+            else:
+                odd.append(word)
+        for word, found in zip(odd, self.tokenizer.encode_batch_fast([w.decode() for w in odd], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        return b"".join(map(known.__getitem__, words))
+
+    def _piece(self, piece: bytes) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            symbols = piece.decode() if piece.isascii() else self.symbols(piece.decode())[0][0]
+            ids = self.known[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(symbols)])
+        return ids
 
 
 _TOKENIZERS: dict[str, CachedTokenizer] = {}

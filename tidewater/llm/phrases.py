@@ -30,7 +30,7 @@ SEGMENT = "segment long, doc_ids array<long>, begins binary, lengths binary, ter
 MATCH = "segment long, place int, item string, start long, length long, exact boolean"
 
 
-def build_index(docs: DataFrame, path: str, segment_bytes: int = 12_000_000) -> DataFrame:
+def build_index(docs: DataFrame, path: str, segment_bytes: int = 6_000_000) -> DataFrame:
     """Write the postings of all words of ``docs`` to ``path`` and return the segments. Null texts have no words."""
     ship_package(docs.sparkSession)
 
