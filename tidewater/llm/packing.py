@@ -68,7 +68,7 @@ class Packer:
         self.limits, self.emit = limits, emit
         self.size = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
         self.waiting: list[Piece] = []
-        self.demand = np.zeros((0, 3))
+        self.demand = np.zeros((3, 0))
         self.arrived: list[Piece] = []
         self.sequences = 0
 
@@ -82,7 +82,7 @@ class Packer:
 
     def pack(self, keep: int = 0) -> None:
         """Fill sequences until at most ``keep`` examples wait."""
-        self.demand = np.vstack([self.demand, np.array([self._need(p) for p in self.arrived], float).reshape(-1, 3)])
+        self.demand = np.hstack([self.demand, np.array([self._need(p) for p in self.arrived], float).reshape(-1, 3).T])
         self.waiting += self.arrived
         self.arrived = []
         alive = np.ones(len(self.waiting), bool)
@@ -90,8 +90,8 @@ class Packer:
         while left > keep:
             room, placed = self.size.copy(), []
             while left and room[0] >= 1 and room[1] >= 1:
-                align = self.demand @ (room / self.size**2)
-                fits = alive & (self.demand <= room).all(axis=1)
+                align = (room / self.size**2) @ self.demand
+                fits = alive & (self.demand[0] <= room[0]) & (self.demand[1] <= room[1]) & (self.demand[2] <= room[2])
                 whole = bool(fits.any())
                 i = int(np.argmax(np.where(fits if whole else alive, align, -1.0)))
                 p = self.waiting[i]
@@ -105,10 +105,10 @@ class Packer:
                     left -= 1
                 else:
                     p.start, p.length = p.start + take, p.length - take
-                    self.demand[i] = self._need(p)
+                    self.demand[:, i] = self._need(p)
             self.close(placed)
         self.waiting = [p for p, a in zip(self.waiting, alive) if a]
-        self.demand = self.demand[alive]
+        self.demand = self.demand[:, alive]
 
     def close(self, placed: list[Piece]) -> None:
         total = sum(p.length for p in placed)
@@ -134,7 +134,7 @@ class CachedTokenizer:
     token keep their letter case. The memory is emptied when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
