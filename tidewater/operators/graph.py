@@ -32,7 +32,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     until none changes a link. A link from a node to itself keeps a node that has no other.
     """
     checkpoint_root(spark)
-    links = links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = links.where("a != b").distinct().checkpoint()
 
