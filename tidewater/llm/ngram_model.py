@@ -154,7 +154,7 @@ def _chunks(docs: DataFrame, held_out, path: str, chunk_bytes: int) -> DataFrame
     def pack(number: int, ids: list, held: list, texts: list[bytes]) -> dict:
         t = Tokens.read(texts)
         words, which = np.unique(t.words, return_inverse=True)
-        return {"chunk": number, "doc_ids": ids, "held": held, "begins": t.begins.astype("<i4").tobytes(), "tokens": which.astype("<i4").tobytes(), "words": words.tobytes()}
+        return {"chunk": number, "doc_ids": ids, "held": held, "begins": _squeeze(t.begins.astype("<i4")), "tokens": _squeeze(which.astype("<i4")), "words": _squeeze(words)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), *[(c, pa.binary()) for c in ("begins", "tokens", "words")]])
@@ -176,7 +176,7 @@ def _chunks(docs: DataFrame, held_out, path: str, chunk_bytes: int) -> DataFrame
 
 
 def _tokens(row: dict) -> Tokens:
-    return Tokens(np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], "<i4")], np.frombuffer(row["begins"], "<i4").astype(np.int64))
+    return Tokens(_spread(row["words"], np.uint64)[_spread(row["tokens"], "<i4")], _spread(row["begins"], "<i4").astype(np.int64))
 
 
 def _distinct(row: dict, shards: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -205,8 +205,8 @@ def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_b
     spark = docs.sparkSession
     ship_package(spark)
     chunks = _chunks(docs, held_out, scratch_path(spark, "ngram-chunks"), chunk_bytes)
-    size = chunks.agg(F.sum(F.length("tokens"))).first()[0] or 0
-    shards = int(size * 2 // shard_bytes) + 1
+    size = chunks.agg(F.sum(F.length("tokens") + F.length("words"))).first()[0] or 0
+    shards = int(size * 4 // shard_bytes) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,15 +214,14 @@ def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_b
                 row = batch.slice(i, 1).to_pylist()[0]
                 for kind, keys, firsts, _, counts in _distinct(row, shards):
                     parts = [(s, firsts[s], firsts[s + 1]) for s in range(shards) if firsts[s] < firsts[s + 1]]
-                    deltas = [np.diff(keys[a:b], prepend=np.uint64(0)).tobytes() for _, a, b in parts]
-                    columns = [[s for s, _, _ in parts], [row["chunk"]] * len(parts), [kind] * len(parts), deltas, [counts[a:b].astype("<i4").tobytes() for _, a, b in parts]]
-                    columns[3:] = [[_squeeze(x) for x in c] for c in columns[3:]]
+                    deltas = [_squeeze(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts]
+                    columns = [[s for s, _, _ in parts], [row["chunk"]] * len(parts), [kind] * len(parts), deltas, [_squeeze(counts[a:b].astype("<i4")) for _, a, b in parts]]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.string(), pa.binary(), pa.binary()))], names=["shard", "chunk", "kind", "keys", "counts"])
 
     def answer(rows: pa.Table) -> pa.Table:
         kind = rows["kind"][0].as_py()
-        asked = [np.cumsum(np.frombuffer(_spread(k), np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(_spread(c), "<i4") for c in rows["counts"].to_pylist()])
+        asked = [np.cumsum(_spread(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
+        counts = np.concatenate([_spread(c, "<i4") for c in rows["counts"].to_pylist()])
         every = np.concatenate(asked)
         order = np.argsort(every[counts > 0], kind="stable")
         keys, counts = every[counts > 0][order], counts[counts > 0][order].astype(np.int64)
@@ -236,7 +235,7 @@ def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_b
             answers = [trie.look_up(a).T.copy() for a in asked]
         n = len(asked)
         return pa.table({
-            "chunk": rows["chunk"], "shard": rows["shard"], "kind": rows["kind"], "answer": pa.array([_squeeze(a.tobytes()) for a in answers], pa.binary()),
+            "chunk": rows["chunk"], "shard": rows["shard"], "kind": rows["kind"], "answer": pa.array([_squeeze(a.ravel()) for a in answers], pa.binary()),
             "types": pa.array([len(keys) if kind == "words" else 0] + [0] * (n - 1), pa.int64()), "total": pa.array([int(counts.sum()) if kind == "words" else 0] + [0] * (n - 1), pa.int64()),
         })
 
@@ -249,13 +248,13 @@ def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_b
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
-        got = {(k, s): _spread(a) for k, s, a in zip(found["kind"].to_pylist(), found["shard"].to_pylist(), found["answer"].to_pylist())}
+        got = {(k, s): _spread(a, np.int64 if k == "words" else "<u2") for k, s, a in zip(found["kind"].to_pylist(), found["shard"].to_pylist(), found["answer"].to_pylist())}
         t, parts = _tokens(row), {}
         for kind, keys, firsts, place, _ in _distinct(row, shards):
             if kind == "words":
-                parts[kind] = np.concatenate([np.frombuffer(got[kind, s], np.int64) for s in range(shards) if (kind, s) in got])[place]
+                parts[kind] = np.concatenate([got[kind, s] for s in range(shards) if (kind, s) in got])[place]
             else:
-                parts[kind] = np.concatenate([np.frombuffer(got[kind, s], "<u2").reshape(3, -1) for s in range(shards) if (kind, s) in got], axis=1)[:, place]
+                parts[kind] = np.concatenate([got[kind, s].reshape(3, -1) for s in range(shards) if (kind, s) in got], axis=1)[:, place]
         count, n = parts["words"], len(t.words)
         last = t.begins[1:] - 1
         base = np.log10((count + 0.5) / (total + 0.5 * (types + 1)))
@@ -278,14 +277,17 @@ def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_b
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
-def _squeeze(data: bytes) -> bytes:
-    """Compressed bytes, each of every eight (or two) in its own plane, which suits sorted numbers."""
-    return len(data).to_bytes(8, "little") + pa.compress(np.frombuffer(data, np.uint8).reshape(-1, 2).T.tobytes(), codec="zstd", asbytes=True)
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """An array as compressed bytes. Equal-ranking bytes lie together, so the empty high bytes of small numbers cost nothing."""
+    size = numbers.dtype.itemsize
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, size).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _spread(data: bytes) -> bytes:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8).reshape(2, -1).T.tobytes()
+def _spread(data: bytes, kind: type | str) -> np.ndarray:
+    """The array of numbers of ``kind`` that ``_squeeze`` took."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
 
 
 def ngram_score_report(spark: SparkSession, root: str) -> DataFrame:
