@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidewater.operators.graph import pagerank, repo_components
+from tidewater.operators.graph import connected_components, pagerank, repo_components
 
 EDGES = [(1, 10), (1, 11), (2, 11), (3, 12), (4, 13), (4, 14), (5, 14), (5, 15), (6, 16), (6, 16), (7, 10)]
 
@@ -88,3 +88,9 @@ def test_graph_jobs_on_archive_tables(spark, data_dir, folder):
     assert set(ranks) == set(nodes)
     worst = max(abs(ranks[node] - rank[i]) / rank[i] for node, i in idx.items())
     assert worst < 1e-4
+
+
+def test_components_follow_long_chains(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(150)] + [(500, 501), (600, 600)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(spark, links).collect()}
+    assert found == {i: 0 for i in range(151)} | {500: 500, 501: 500, 600: 600}

@@ -147,3 +147,13 @@ def test_merge_moves_rows_out_of_the_null_partition(spark):
     tables.merge_by_key(spark, source, name, key="k")
     got = sorted((r["k"], r["v"], r["hour"]) for r in spark.table(name).collect())
     assert got == [(1, "a2", 0), (2, "b", 0), (3, "c2", 6)]
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    table = "db.kept_after_failure"
+    tables.replace_table(spark, spark.range(3), table)
+    with pytest.raises(Exception):
+        tables.replace_table(spark, spark.range(3).select(F.raise_error(F.lit("made up for the test")).alias("id")), table)
+    assert spark.table(table).count() == 3
+    tables.replace_table(spark, spark.table(table).withColumn("part", F.col("id") % 2), table, partition_by=["part"])
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(0, 0), (1, 1), (2, 0)]

@@ -136,4 +136,6 @@ def pagerank(
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
     return ranks.select(F.col("kind").alias("node_kind"), F.col("id").alias("node_id"), "rank")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.schemas import TRIPS_SCHEMA
 from pyspark.sql.types import StructType
 
-from tidewater.sinks.tables import align_by_name, conform_to_table, ensure_namespace, ensure_table, merge_by_key, replace_table
+from tidewater.sinks.tables import align_by_name, conform_to_table, ensure_table, merge_by_key, partition_columns, replace_table
 from tidewater.sources.lake import load
 
 TRIPS_TABLE = "db.taxis"
@@ -21,17 +21,17 @@ def typed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def create_table(spark: SparkSession, root: str, table: str = TRIPS_TABLE) -> DataFrame:
     """Create the trips table if missing, load the current trips, then create again (a no-op)."""
-    ensure_table(spark, table, TRIPS_SCHEMA)
-    current = spark.table(table).schema
-    align_by_name(load(spark, root, "taxi_trips"), current).write.insertInto(table, overwrite=True)
+    trips = load(spark, root, "taxi_trips")
+    if not ensure_table(spark, table, TRIPS_SCHEMA) and partition_columns(spark, table):
+        replace_table(spark, align_by_name(trips, TRIPS_SCHEMA), table)
+    align_by_name(trips, spark.table(table).schema).write.insertInto(table, overwrite=True)
     ensure_table(spark, table, TRIPS_SCHEMA)
     return spark.table(table).select(*TRIPS_SCHEMA.names)
 
 
 def table_scan(spark: SparkSession, root: str, table: str = TRIPS_TABLE) -> DataFrame:
     """Save the trips as a catalog table and resolve it again by its qualified name."""
-    ensure_namespace(spark, table)
-    load(spark, root, "taxi_trips").write.mode("overwrite").format("parquet").saveAsTable(table)
+    replace_table(spark, load(spark, root, "taxi_trips"), table)
     return spark.table(table).select(*TRIPS_SCHEMA.names)
 
 

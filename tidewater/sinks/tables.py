@@ -35,6 +35,21 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def fresh_location(spark: SparkSession, table: str) -> str:
+    """A new folder of the warehouse for one version of a table's files.
+
+    Table folders are never reused, so files left by an earlier session or by a write that failed are
+    in nobody's way, and readers of the previous version keep their files.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}/{uuid.uuid4().hex}"
+
+
+def _create_sql(table: str, schema: T.StructType, partition_by: Sequence[str], provider: str) -> str:
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    ddl = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {provider}"
+    return ddl + (" PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")" if partition_by else "")
+
+
 def ensure_table(
     spark: SparkSession,
     table: str,
@@ -50,14 +65,15 @@ def ensure_table(
     """
     ensure_namespace(spark, table)
     existed = table_exists(spark, table)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {provider}"
-    if partition_by:
-        ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+    if existed:
+        return False
+    ddl = _create_sql(table, schema, partition_by, provider)
+    if not is_table_format(provider):
+        ddl += f" LOCATION '{fresh_location(spark, table)}'"
     if properties:
         ddl += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
     spark.sql(ddl)
-    return not existed
+    return True
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -199,10 +215,11 @@ def replace_table(
     partition_by: Sequence[str] = (),
     provider: str = "parquet",
 ) -> None:
-    """Create or replace a table's rows, schema and partitioning in one write.
+    """Create or replace a table's rows, schema and partitioning.
 
-    A ``df`` that reads the table itself is staged first, since a table cannot be replaced from a
-    plan that reads it.
+    The new files are written to a fresh folder first, and the catalog entry moves there only when they
+    are complete: after a failed write the table is as it was. ``df`` may read the table itself. The
+    previous files stay for readers that still use them.
     """
     ensure_namespace(spark, table)
     if is_table_format(provider):
@@ -213,12 +230,12 @@ def replace_table(
             v2 = v2.partitionedBy(*[F.col(c) for c in partition_by])
         v2.createOrReplace()
         return
-    if _reads_table(spark, df, table):
-        df = stage(spark, df)
-    writer = cluster_by(df, list(partition_by)).write.mode("overwrite").format(provider)
+    location = fresh_location(spark, table)
+    cluster_by(df, list(partition_by)).write.format(provider).partitionBy(*partition_by).save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.sql(f"{_create_sql(table, df.schema, partition_by, provider)} LOCATION '{location}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+        spark.catalog.recoverPartitions(table)
 
 
 def overwrite_partitions(

@@ -37,6 +37,8 @@ def make_transfer(dest_root: str, landed_status: str = "landed", failed_status:
             return pafs.LocalFileSystem(), path
         if "://" not in uri:
             return pafs.LocalFileSystem(), uri
+        if uri.startswith(("s3a://", "s3n://")):
+            uri = "s3://" + uri.split("://", 1)[1]
         return pafs.FileSystem.from_uri(uri)
 
     def open_source(uri: str):
@@ -63,6 +65,9 @@ def make_transfer(dest_root: str, landed_status: str = "landed", failed_status:
                         break
                     out.write(block)
                     size += len(block)
+                announced = getattr(src, "headers", {}).get("Content-Length")
+            if announced is not None and int(announced) != size:
+                raise OSError(f"{source_uri} ended after {size} of {announced} bytes")
             filesystem.move(tmp, dest)
         except BaseException:
             try:
@@ -78,12 +83,19 @@ def make_transfer(dest_root: str, landed_status: str = "landed", failed_status:
         for pdf in batches:
             statuses, sizes = [], []
             for src, rel in zip(pdf["source_uri"], pdf["raw_path"]):
-                try:
-                    sizes.append(copy(src, f"{root}/{rel}"))
-                    statuses.append(landed_status)
-                except (OSError, ValueError):
-                    sizes.append(0)
-                    statuses.append(failed_status)
+                for attempt in range(3):
+                    try:
+                        sizes.append(copy(src, f"{root}/{rel}"))
+                        statuses.append(landed_status)
+                        break
+                    except OSError as error:
+                        # Only an hour that does not exist is reported; any other trouble is retried, then stops the job.
+                        if isinstance(error, FileNotFoundError) or getattr(error, "code", None) in (404, 410):
+                            sizes.append(0)
+                            statuses.append(failed_status)
+                            break
+                        if attempt == 2:
+                            raise
             yield pd.DataFrame({"hour_start": pdf["hour_start"], "raw_path": pdf["raw_path"], "status": statuses, "bytes": sizes})
 
     return transfer
@@ -100,7 +112,7 @@ def land_archives(
     """Land every manifest hour's source file at ``dest_root/raw_path``; one status row per hour.
 
     ``status`` is ``landed_status`` with the landed size in ``bytes``, or ``failed_status`` with 0
-    when the source could not be read. Returns the status rows read back from ``status_path``.
+    when the source does not exist. Other errors end the job after three attempts. Returns the status rows read back from ``status_path``.
     """
     pin_utc(spark)
     rows = manifest.select("hour_start", "raw_path", "source_uri")
