@@ -81,36 +81,39 @@ def train(texts: list[bytes], toxic: np.ndarray, width: int = 8, epochs: int = 4
     """Fit vectors and softmax; returns each bucket's contribution to the toxic logit, and the bias.
 
     The first epochs read whole texts, the others only each text's worst passage, chosen anew each time.
-    Steps are scaled per parameter by past gradients. Without both labels nothing is learned: all score alike.
+    Texts are held as n-grams in blocks of about a megabyte. Steps are scaled per parameter by past gradients. Without both labels nothing is learned: all score alike.
     """
     if not len(toxic) or toxic.all() or not toxic.any():
         return np.zeros(BUCKETS), float(np.clip(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)), -8, 8))
-    g, rng = grams(texts), np.random.default_rng(7)
+    rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.1, (BUCKETS, width))
     out, bias = rng.normal(0, 0.1, (width, 2)), np.zeros(2)
     past = [np.full_like(vectors, 1e-8), np.full_like(out, 1e-8), np.full_like(bias, 1e-8)]
     target = np.stack([~toxic, toxic], 1).astype(float)
+    ends = np.cumsum([len(t) for t in texts]) >> 20
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    blocks = [(grams(texts[i:j]), target[i:j]) for i, j in zip(cuts, cuts[1:])]
     for epoch in range(epochs):
-        if epoch < 2:
+        steps = [np.zeros_like(vectors), np.zeros_like(out), np.zeros_like(bias)]
+        for g, wanted in blocks:
             first, length = g.texts[:-1], np.diff(g.texts)
-        else:
-            _, first, length = worst_passages(g, vectors @ (out[:, 1] - out[:, 0]))
-        text = np.repeat(np.arange(len(texts)), length)
-        word = np.arange(len(text)) - np.repeat(np.cumsum(length) - length, length) + np.repeat(first, length)
-        sizes = g.words[word + 1] - g.words[word]
-        weight = np.repeat(1 / (np.maximum(sizes, 1) * length[text]), sizes)
-        at = np.arange(len(weight)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(g.words[word], sizes)
-        bucket, owner = g.buckets[at], np.repeat(text, sizes)
-        mean = np.stack([np.bincount(owner, weight * vectors[bucket, d], len(texts)) for d in range(width)], 1)
-        logits = mean @ out + bias
-        p = np.exp(logits - logits.max(1, keepdims=True))
-        error = (p / p.sum(1, keepdims=True) - target) / len(texts)
-        back = error @ out.T
-        steps = [
-            np.stack([np.bincount(bucket, weight * back[owner, d], BUCKETS) for d in range(width)], 1),
-            mean.T @ error,
-            error.sum(0),
-        ]
+            if epoch >= 2:
+                _, first, length = worst_passages(g, vectors @ (out[:, 1] - out[:, 0]))
+            text = np.repeat(np.arange(len(wanted)), length)
+            word = np.arange(len(text)) - np.repeat(np.cumsum(length) - length, length) + np.repeat(first, length)
+            sizes = g.words[word + 1] - g.words[word]
+            weight = np.repeat(1 / (np.maximum(sizes, 1) * length[text]), sizes)
+            at = np.arange(len(weight)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(g.words[word], sizes)
+            bucket, owner = g.buckets[at], np.repeat(text, sizes)
+            mean = np.stack([np.bincount(owner, weight * vectors[bucket, d], len(wanted)) for d in range(width)], 1)
+            logits = mean @ out + bias
+            p = np.exp(logits - logits.max(1, keepdims=True))
+            error = (p / p.sum(1, keepdims=True) - wanted) / len(texts)
+            back = error @ out.T
+            for d in range(width):
+                steps[0][:, d] += np.bincount(bucket, weight * back[owner, d], BUCKETS)
+            steps[1] += mean.T @ error
+            steps[2] += error.sum(0)
         for value, step, seen in zip((vectors, out, bias), steps, past):
             seen += step**2
             value -= rate * step / np.sqrt(seen)
