@@ -269,7 +269,7 @@ def overwrite_partitions(
         target = spark.table(table).schema
         aligned = align_by_name(df, target)
         location, keys = describe_layout(spark, table)
-        if _reads_location(df, location):
+        if not keys and _reads_location(df, location):
             aligned = stage(spark, aligned)
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(aligned, keys).write.insertInto(table, overwrite=True)
@@ -294,9 +294,11 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     partitions are pruned at planning time and never read or written. The touched partition
     list is metadata-sized (bounded by the table's partition count). Several source rows for one
     key collapse to one (any of them); all target rows of a matched key are replaced by it. An
-    unpartitioned table is rewritten whole. Staged copies live in the shared checkpoint folder.
+    unpartitioned table is rewritten whole, to a new folder that the catalog then points to. Only the
+    source is staged, in the shared checkpoint folder; the touched partitions are written once.
     """
-    if is_table_format(table_provider(spark, table)):
+    provider = table_provider(spark, table)
+    if is_table_format(provider):
         # Table formats merge rows natively (untested here).
         view = f"merge_source_{uuid.uuid4().hex[:12]}"
         source.where(F.col(key).isNotNull()).dropDuplicates([key]).createOrReplaceTempView(view)
@@ -316,8 +318,10 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     src_keys = src.select(key)
     if not keys:
         kept = target.join(src_keys, on=key, how="left_anti")
-        new = stage(spark, kept.unionByName(src).select(*schema.names))
-        new.write.insertInto(table, overwrite=True)
+        location = fresh_location(spark, table)
+        kept.unionByName(src).select(*schema.names).write.format(provider).save(location)
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
         return
     matched_parts = target.select(key, *keys).join(src_keys, on=key, how="left_semi").select(*keys)
     touched = [
@@ -327,7 +331,8 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
         return
     in_touched = target.where(_partition_key(keys).isin(touched))
     survivors = in_touched.join(src_keys, on=key, how="left_anti")
-    rewritten = stage(spark, survivors.unionByName(src).select(*schema.names))
+    # A dynamic overwrite may read the table it writes: old files go only when all new ones are complete.
+    rewritten = survivors.unionByName(src).select(*schema.names)
     remaining = {_partition_key_value(r, keys) for r in rewritten.select(*keys).distinct().collect()}
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(rewritten, keys).write.insertInto(table, overwrite=True)
