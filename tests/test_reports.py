@@ -32,6 +32,8 @@ JOBS = {
     "repo_activity_summary": (reports.repo_activity_summary, ref.REPO_ACTIVITY_SUMMARY_SQL),
     "commits_by_repo_day": (reports.commits_by_repo_day, ref.COMMITS_BY_REPO_DAY_SQL),
     "pr_language_share": (reports.pr_language_share, ref.PR_LANGUAGE_SHARE_SQL),
+    "commits_by_language": (reports.commits_by_language, ref.COMMITS_BY_LANGUAGE_SQL),
+    "account_retention": (reports.account_retention, ref.ACCOUNT_RETENTION_SQL),
     "org_activity_daily": (reports.org_activity_daily, ref.ORG_ACTIVITY_DAILY_SQL),
     "hourly_distinct_repos": (reports.hourly_distinct_repos, ref.HOURLY_DISTINCT_REPOS_SQL),
     "top_actors": (reports.top_actors, ref.TOP_ACTORS_SQL),

@@ -53,41 +53,31 @@ def repo_activity_summary(raw: DataFrame) -> DataFrame:
 
     Commits add each distinct push's largest distinct_size among its copies, NULL as 0.
     """
-    k = (
-        raw.where(F.col("repo.id").isNotNull())
-        .transform(kept_events)
-        .select(
-            F.col("repo.id").alias("repository_id"),
-            "type",
-            "id",
-            F.col("actor.id").alias("user_id"),
-            F.col("payload.distinct_size").alias("distinct_size"),
-        )
+    # Each row gives its event and, for a watch, its account, so one scan and one shuffle count both.
+    event = F.struct(F.col("type").alias("kind"), F.col("id").alias("value"), F.col("payload.distinct_size").alias("distinct_size"))
+    account = F.struct(F.lit("stargazer").alias("kind"), F.col("actor.id").cast("string").alias("value"), F.lit(None).cast("bigint").alias("distinct_size"))
+    watcher = F.when((F.col("type") == "WatchEvent") & F.col("actor.id").isNotNull(), account)
+    counted = (
+        raw.where(kept() & F.col("repo.id").isNotNull())
+        .select(F.col("repo.id").alias("repository_id"), F.explode(F.array_compact(F.array(event, watcher))).alias("x"))
+        .groupBy("repository_id", "x.kind", "x.value")
+        .agg(F.max("x.distinct_size").alias("distinct_size"))
     )
-    per_event = k.groupBy("repository_id", "type", "id").agg(F.max("distinct_size").alias("distinct_size"))
 
-    def n(t: str):
-        return F.count(F.when(F.col("type") == t, F.lit(1)))
+    def n(kind: str):
+        return F.count(F.when(F.col("kind") == kind, F.lit(1)))
 
-    counts = per_event.groupBy("repository_id").agg(
+    return counted.groupBy("repository_id").agg(
         n("PushEvent").alias("pushes"),
         n("WatchEvent").alias("watches"),
         n("ForkEvent").alias("forks"),
         n("PullRequestEvent").alias("pull_requests"),
         n("PublicEvent").alias("publics"),
+        n("stargazer").alias("stargazers"),
         F.coalesce(
-            F.sum(F.when(F.col("type") == "PushEvent", F.coalesce(F.col("distinct_size"), F.lit(0)))), F.lit(0).cast("bigint")
+            F.sum(F.when(F.col("kind") == "PushEvent", F.coalesce(F.col("distinct_size"), F.lit(0)))), F.lit(0).cast("bigint")
         ).alias("commits"),
     )
-    stars = (
-        k.where((F.col("type") == "WatchEvent") & F.col("user_id").isNotNull())
-        .select("repository_id", "user_id")
-        .distinct()
-        .groupBy("repository_id")
-        .agg(F.count(F.lit(1)).alias("stargazers"))
-    )
-    out = counts.join(stars, "repository_id", "left").withColumn("stargazers", F.coalesce("stargazers", F.lit(0).cast("bigint")))
-    return out.select("repository_id", "pushes", "watches", "forks", "pull_requests", "publics", "stargazers", "commits")
 
 
 def commits_by_repo_day(raw: DataFrame) -> DataFrame:
@@ -116,9 +106,50 @@ def pr_language_share(raw: DataFrame) -> DataFrame:
         .where(F.col("event_time").isNotNull())
         .select(utc_day("event_time").alias("day"), F.col("payload.pull_request.base.repo.language").alias("language"), "id")
     )
-    by_lang = prs.distinct().groupBy("day", "language").agg(F.count(F.lit(1)).alias("prs"))
-    totals = prs.select("day", "id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("day_prs"))
-    return by_lang.join(totals, "day").select("day", "language", "prs", (F.col("prs") / F.col("day_prs")).alias("share"))
+    # The roll-up counts languages and whole days in one pass; the window then spans one day's few languages.
+    counts = prs.rollup("day", "language").agg(F.countDistinct("id").alias("prs"), F.grouping_id().alias("level"))
+    day_prs = F.max(F.when(F.col("level") == 1, F.col("prs"))).over(Window.partitionBy("day"))
+    shares = counts.where(F.col("level") < 2).withColumn("share", F.col("prs") / day_prs)
+    return shares.where(F.col("level") == 0).select("day", "language", "prs", "share")
+
+
+def commits_by_language(raw: DataFrame) -> DataFrame:
+    """Distinct pushes, their commits and repositories per UTC day and language (NULL a group).
+
+    Pushes carry no language, so a repository has the one its latest pull-request record names.
+    """
+    base = F.col("payload.pull_request.base.repo")
+    age = -F.coalesce(F.unix_seconds("event_time"), F.lit(-(1 << 62)))
+    languages = (
+        with_event_time(raw.where(base["id"].isNotNull() & base["language"].isNotNull()))
+        .groupBy(base["id"].alias("repository_id"))
+        .agg(F.min(F.struct(age.alias("age"), base["language"].alias("language")))["language"].alias("language"))
+    )
+    pushes = with_event_time(raw.where(F.col("type") == "PushEvent")).where(F.col("event_time").isNotNull()).select(
+        utc_day("event_time").alias("day"), F.col("repo.id").alias("repository_id"), "id", F.col("payload.distinct_size").alias("distinct_size")
+    )
+    push = F.struct(F.lit("push").alias("kind"), F.col("id").alias("value"), F.col("distinct_size"))
+    repository = F.struct(F.lit("repository").alias("kind"), F.col("repository_id").cast("string").alias("value"), F.lit(None).cast("bigint").alias("distinct_size"))
+    counted = (
+        pushes.join(languages, "repository_id", "left")
+        .select("day", "language", F.explode(F.array_compact(F.array(push, F.when(F.col("repository_id").isNotNull(), repository)))).alias("x"))
+        .groupBy("day", "language", "x.kind", "x.value")
+        .agg(F.max("x.distinct_size").alias("distinct_size"))
+    )
+    return counted.groupBy("day", "language").agg(
+        F.count(F.when(F.col("kind") == "push", 1)).alias("pushes"),
+        F.coalesce(F.sum("distinct_size"), F.lit(0).cast("bigint")).alias("commits"),
+        F.count(F.when(F.col("kind") == "repository", 1)).alias("repositories"),
+    )
+
+
+def account_retention(raw: DataFrame) -> DataFrame:
+    """Per day of first activity, how many of its accounts are active again, by days since then."""
+    active = kept_timed(raw).where(F.col("actor.id").isNotNull()).select(F.col("actor.id").alias("user_id"), "day").distinct()
+    cohorts = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = cohorts.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(F.count(F.lit(1)).alias("accounts"))
+    size = F.max("accounts").over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("share", F.col("accounts") / size)
 
 
 def org_activity_daily(raw: DataFrame) -> DataFrame:
@@ -279,37 +310,25 @@ def user_sessions(raw: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
     """Split each account's events into sessions broken by more than ``gap_seconds`` of silence.
 
     Sessionizing a whole account in one window would put a hot account's entire history in one
-    task. Instead sessions are first found inside short time buckets (partitioned by account and
-    bucket), then the much smaller list of bucket-local sessions is stitched per account, and
-    each event is mapped to its stitched session by an equi-join.
+    task. Instead events are reduced to spans in time buckets no longer than the gap, which therefore
+    never split a session; the much smaller list of spans is stitched per account, and each event is
+    mapped to its session by an equi-join.
     """
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a bucket must not be longer than the gap")
     ev = (
         kept_timed(raw)
         .where(F.col("actor.id").isNotNull())
         .select(F.col("actor.id").alias("user_id"), "id", F.unix_seconds("event_time").alias("s"))
         .distinct()
         .withColumn("bucket", F.floor(F.col("s") / F.lit(bucket_seconds)))
-        .where(F.col("bucket").isNotNull())
-    )
-    w1 = Window.partitionBy("user_id", "bucket").orderBy("s")
-    local = ev.withColumn(
-        "starts", F.coalesce((F.col("s") - F.lag("s").over(w1)) > gap_seconds, F.lit(True)).cast("int")
-    ).withColumn("local", F.sum("starts").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Each span also carries max(id), and the tagged rows keep only spans where it is not NULL
-    # (true of every span: each holds at least one event). This keeps ``id`` in both branches;
-    # with the bucket filter above (which the join would otherwise infer for one branch only),
-    # their plans below the (user, bucket) shuffle are identical and Spark reuses that exchange:
-    # the events are scanned, deduplicated and shuffled once.
-    spans = local.groupBy("user_id", "bucket", "local").agg(
-        F.min("s").alias("ls"), F.max("s").alias("le"), F.max("id").alias("last_id")
     )
-    w2 = Window.partitionBy("user_id").orderBy("ls")
+    spans = ev.groupBy("user_id", "bucket").agg(F.min("s").alias("first"), F.max("s").alias("last"))
+    w = Window.partitionBy("user_id").orderBy("bucket")
     stitched = spans.withColumn(
-        "starts", F.coalesce((F.col("ls") - F.lag("le").over(w2)) > gap_seconds, F.lit(True)).cast("int")
-    ).withColumn("session", F.sum("starts").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    mapping = stitched.select("user_id", "bucket", "local", "session", "last_id")
-    tagged = local.join(mapping, ["user_id", "bucket", "local"]).where(F.col("last_id").isNotNull())
-    out = tagged.groupBy("user_id", "session").agg(
+        "starts", F.coalesce((F.col("first") - F.lag("last").over(w)) > gap_seconds, F.lit(True)).cast("int")
+    ).withColumn("session", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = ev.join(stitched.select("user_id", "bucket", "session"), ["user_id", "bucket"]).groupBy("user_id", "session").agg(
         F.min("s").alias("start_s"), F.max("s").alias("end_s"), F.countDistinct("id").alias("events")
     )
     return out.select(

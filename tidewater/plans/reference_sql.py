@@ -169,6 +169,24 @@ WITH p AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, payload.pull_request
 t AS (SELECT day, count(DISTINCT id) AS total FROM p GROUP BY day)
 SELECT p.day, language, count(*) AS prs, count(*) / any_value(total) AS share FROM p JOIN t USING (day) GROUP BY p.day, language"""
 
+COMMITS_BY_LANGUAGE_SQL = f"""
+WITH e AS (SELECT *, payload.pull_request.base.repo AS base FROM ({_EV}) v),
+named AS (SELECT base.id AS repository_id, base.language AS language FROM e WHERE base.id IS NOT NULL AND base.language IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY base.id ORDER BY event_time DESC NULLS LAST, base.language) = 1),
+p AS (SELECT CAST(event_time AS DATE) AS day, language, id, repo.id AS repository, payload.distinct_size AS ds
+      FROM e LEFT JOIN named ON named.repository_id = e.repo.id WHERE type = 'PushEvent' AND event_time IS NOT NULL),
+per AS (SELECT day, language, id, max(ds) AS ds FROM p GROUP BY ALL),
+repos AS (SELECT day, language, count(DISTINCT repository) AS repositories FROM p GROUP BY ALL)
+SELECT per.day, per.language, count(*) AS pushes, CAST(sum(coalesce(ds, 0)) AS BIGINT) AS commits, any_value(repositories) AS repositories
+FROM per JOIN repos ON per.day = repos.day AND per.language IS NOT DISTINCT FROM repos.language GROUP BY per.day, per.language"""
+
+ACCOUNT_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT actor.id AS user_id, day FROM ({_KEPT_TIMED}) k WHERE actor.id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+c AS (SELECT cohort_day, count(*) AS size FROM f GROUP BY cohort_day)
+SELECT f.cohort_day, CAST(d.day - f.cohort_day AS INTEGER) AS day_number, count(*) AS accounts, count(*) / any_value(size) AS share
+FROM d JOIN f ON d.user_id = f.user_id JOIN c ON c.cohort_day = f.cohort_day GROUP BY 1, 2"""
+
 ORG_ACTIVITY_DAILY_SQL = f"""
 SELECT org.id AS org_id, day, count(DISTINCT id) AS events, count(DISTINCT actor.id) AS users, count(DISTINCT repo.id) AS repos
 FROM ({_KEPT_TIMED}) k WHERE org.id IS NOT NULL GROUP BY ALL"""

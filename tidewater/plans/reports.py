@@ -90,6 +90,14 @@ def pr_language_share(spark: SparkSession, root: str) -> DataFrame:
     return activity.pr_language_share(_raw(spark, root))
 
 
+def commits_by_language(spark: SparkSession, root: str) -> DataFrame:
+    return activity.commits_by_language(_raw(spark, root))
+
+
+def account_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.account_retention(_raw(spark, root))
+
+
 def org_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     return activity.org_activity_daily(_raw(spark, root))
 
