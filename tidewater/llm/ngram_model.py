@@ -25,7 +25,7 @@ from tidewater.sources.lake import load
 _WORDS = word_table(SPACES, lower=True)
 #: The token that ends every text; two of them also precede it.
 END = np.uint64(0x5851F42D4C957F2D)
-#: A context is known by 40 bits of its hash, a successor within it by 24. Shards use other bits.
+#: A context is known by 40 bits of its hash, a successor within it by 24.
 NEXT_BITS = 24
 DISCOUNT, PRIOR = 0.75, 20.0
 
@@ -41,7 +41,8 @@ class EliasFano:
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
         values, n = values.astype(np.uint64), len(values)
-        low_bits = max(0, int(values[-1] // np.uint64(n)).bit_length() - 1) // 8 * 8 if n else 0
+        # The nearest whole byte: the bitmap then has at most 17 bits a value.
+        low_bits = (int(values[-1] // np.uint64(n)).bit_length() + 3) // 8 * 8 if n else 0
         low = values[:, None].view(np.uint8).reshape(n, 8)[:, : low_bits // 8].tobytes()
         high = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
         bits = np.zeros(int(high[-1]) + 1 if n else 0, np.uint8)
@@ -137,13 +138,17 @@ def _key(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (pair >> np.uint64(NEXT_BITS) << np.uint64(NEXT_BITS)) | (c >> np.uint64(64 - NEXT_BITS))
 
 
-def _shard(keys: np.ndarray, drop: int, shards: int) -> np.ndarray:
-    """The shard of each key, by its bits above ``drop``, so that one context's successors stay together."""
-    mixed = (keys >> np.uint64(drop)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(33)).astype(np.int64) % shards
+def _shard_firsts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins among sorted keys, and their number.
+
+    A shard is a range of the highest 32 bits. They are hashed, so shards are even; they belong to the
+    context, so its successors stay together; and neighbours within a range differ little, which
+    keeps the exchanged differences short however many shards there are.
+    """
+    bounds = (np.arange(1, shards, dtype=np.uint64) << np.uint64(32)) // np.uint64(shards) << np.uint64(32)
+    return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
-KINDS = {"words": 0, "grams": NEXT_BITS}
 CHUNK = "chunk long, doc_ids array<long>, held array<boolean>, begins binary, tokens binary, words binary"
 ASKED = "shard int, chunk long, kind string, keys binary, counts binary"
 
@@ -180,18 +185,13 @@ def _tokens(row: dict) -> Tokens:
 
 
 def _distinct(row: dict, shards: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per kind: the distinct keys by shard, then value; where each shard begins; where each token's key stands; and training counts."""
+    """Per kind: the distinct keys, sorted; where each shard begins; where each token's key stands; and training counts."""
     t = _tokens(row)
     lengths, train = np.diff(t.begins), ~np.array(row["held"], bool)
     weight = np.repeat(train, lengths)
     for kind, keys, weights in (("words", t.words, weight), ("grams", t.keys(), np.append(weight, train))):
         found, which = np.unique(keys, return_inverse=True)
-        counts = np.bincount(which, weights, len(found)).astype(np.int64)
-        shard = _shard(found, KINDS[kind], shards)
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        yield kind, found[order], np.searchsorted(shard[order], np.arange(shards + 1)), place[which], counts[order]
+        yield kind, found, _shard_firsts(found, shards), which, np.bincount(which, weights, len(found)).astype(np.int64)
 
 
 def score_texts(docs: DataFrame, held_out, chunk_bytes: int = 4_000_000, shard_bytes: int = 24_000_000) -> DataFrame:
