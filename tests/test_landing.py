@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tidewater.sources.landing import land_archives
+import pytest
+from pyarrow import fs as pafs
+
+from tidewater.sources.landing import filesystem_for, land_archives, object_store_options
 from tidewater.sources.manifest import hourly_manifest
 
 
@@ -44,3 +47,28 @@ def test_land_copies_bytes_and_reports_missing(spark, tmp_path):
             assert (tmp_path / "zone" / rel).read_bytes() == payload
     leftovers = [f for _, _, files in os.walk(zone) for f in files if f.startswith(".landing-")]
     assert leftovers == []
+
+
+def test_object_store_settings_reach_the_client(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # Made-up settings; nothing is contacted.
+    settings = {"fs.s3a.endpoint": "http://store.test:9000", "fs.s3a.path.style.access": "true", "fs.s3a.access.key": "reader", "fs.s3a.secret.key": "made-up"}
+    before = {key: conf.get(key) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
+    try:
+        options = object_store_options(spark)
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+    region = {"region": options["region"]} if "region" in options else {}
+    assert options == {"endpoint_override": "store.test:9000", "scheme": "http", "access_key": "reader", "secret_key": "made-up"} | region
+    store, path = filesystem_for("s3a://lake/raw/events", options | {"region": "us-east-1"})
+    assert isinstance(store, pafs.S3FileSystem) and path == "lake/raw/events"
+
+
+def test_unknown_destination_is_refused_before_any_transfer(spark, tmp_path):
+    manifest = hourly_manifest(spark, dt.date(2024, 1, 2), base_uri=str(tmp_path))
+    with pytest.raises(ValueError):
+        land_archives(spark, manifest, "nowhere://lake/raw", str(tmp_path / "status"))
+    assert not (tmp_path / "status").exists()
