@@ -123,7 +123,10 @@ def pagerank(
             .agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
         )
         new = contrib.select("kind", "id", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
-        if i % check_every == 0 or i == max_rounds:
+        if (i + 1) % check_every == 0 or i + 1 == max_rounds:
+            # The next round compares its ranks with these, so they are kept rather than computed twice.
+            ranks = new.checkpoint(eager=True)
+        elif i % check_every == 0 or i == max_rounds:
             new = new.checkpoint(eager=True)
             delta = (
                 new.alias("a")
