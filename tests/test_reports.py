@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_matches_sql, duck
 from tidewater.plans import reference_sql as ref
-from tidewater.plans import reports, trips
+from tidewater.plans import reports, star_schema, trips
 
 JOBS = {
     "project_rename": (reports.project_rename, ref.PROJECT_RENAME_SQL),
@@ -51,6 +51,7 @@ JOBS = {
     "hourly_manifest": (reports.hourly_manifest, ref.HOURLY_MANIFEST_SQL),
     "archive_gap_report": (reports.archive_gap_report, ref.ARCHIVE_GAP_REPORT_SQL),
     "account_first_seen": (reports.account_first_seen, ref.ACCOUNT_FIRST_SEEN_SQL),
+    "event_star_schema": (star_schema.event_star_schema, ref.EVENT_STAR_SCHEMA_SQL),
     "typed_rows": (trips.typed_rows, ref.TYPED_ROWS_SQL),
     "table_scan": (trips.table_scan, ref.TABLE_SCAN_SQL),
     "create_table": (trips.create_table, ref.CREATE_TABLE_SQL),

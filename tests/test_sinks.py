@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import uuid
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidewater.schemas import TRIPS_SCHEMA
+from tidewater.sinks import compaction, tables
 from tidewater.sinks import parquet as pq
-from tidewater.sinks import tables
+from tidewater.sinks.compaction import compact_dataset, publish_dataset
 
 
 def _name(prefix="t"):
@@ -34,12 +36,48 @@ def test_compact_keeps_rows_one_file_per_partition(spark, scratch):
     path = f"{scratch}/ds"
     for i in range(4):
         pq.append_parquet(_rows(spark, [(i, "x", 2024, 1, 1, i % 2), (i, "y", None, None, None, None)]), path)
-    before = rows_of(spark.read.parquet(path))
-    retired = pq.compact_parquet(spark, path)
-    assert rows_of(spark.read.parquet(path)) == before
-    assert rows_of(spark.read.parquet(retired)) == before
-    counts = pq.count_files(spark, path)
-    assert counts and all(n == 1 for n in counts.values())
+    name = _name("compacted")
+    publish_dataset(spark, name, path)
+    before = rows_of(spark.table(name))
+    compacted = compact_dataset(spark, name, path)
+    assert rows_of(spark.table(name)) == before == rows_of(spark.read.parquet(path))
+    assert spark.table(name).inputFiles()[0].startswith(f"file://{compacted}")
+    folders = [f.parent for f in pathlib.Path(compacted).rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) == 3
+
+
+def test_compact_stops_when_rows_are_appended_meanwhile(spark, scratch, monkeypatch):
+    path, name = f"{scratch}/ds", _name("compacted")
+    pq.append_parquet(_rows(spark, [(1, "x", 2024, 1, 1, 0)]), path)
+    publish_dataset(spark, name, path)
+    measure = compaction._files_and_bytes
+
+    def append_after(*args):
+        seen = measure(*args)
+        pq.append_parquet(_rows(spark, [(2, "y", 2024, 1, 1, 0)]), path)
+        return seen
+
+    monkeypatch.setattr(compaction, "_files_and_bytes", append_after)
+    with pytest.raises(RuntimeError, match="changed"):
+        compact_dataset(spark, name, path)
+    assert spark.table(name).inputFiles()[0].startswith(f"file://{path}/")
+
+
+def test_delete_by_key_drops_emptied_partitions(spark):
+    name = _event_table(spark)
+    rows = [(1, "a", 2024, 1, 1, 0), (1, "a", 2024, 1, 1, 0), (2, "b", 2024, 1, 1, 0), (1, "c", 2024, 1, 1, 1), (None, "d", 2024, 1, 1, 2), (1, "e", None, None, None, None)]
+    tables.overwrite_partitions(spark, _rows(spark, rows), name)
+    doomed = spark.createDataFrame([(1,), (1,), (None,), (9,)], "k int")
+    for _ in range(2):
+        tables.delete_by_key(spark, doomed, name, "k")
+        assert sorted(r.v for r in spark.table(name).collect()) == ["b", "d"]
+
+
+def test_delete_by_key_without_partitions(spark):
+    name = _name("flat")
+    tables.replace_table(spark, spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string"), name)
+    tables.delete_by_key(spark, spark.createDataFrame([(1,)], "k int"), name, "k")
+    assert sorted(r.v for r in spark.table(name).collect()) == ["b", "c"]
 
 
 def _event_table(spark):

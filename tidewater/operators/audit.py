@@ -34,6 +34,25 @@ def dedup_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def differing_events(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Events whose rows differ between a stored curated table and a fresh curation, per partition.
+
+    Rows are compared in all columns and in number, NULL equal to NULL. ``difference`` is ``missing``
+    (not stored), ``extra`` (not in the fresh rows) or ``changed``. Equal rows are counted inside each
+    task before the shuffle.
+    """
+    columns = fresh.columns
+    sides = stored.select(*columns, F.lit(1).alias("is_stored")).unionByName(fresh.select(*columns, F.lit(0).alias("is_stored")))
+    rows = sides.groupBy(*columns).agg(F.sum("is_stored").alias("table_rows"), F.sum(1 - F.col("is_stored")).alias("fresh_rows"))
+    events = rows.groupBy(*PARTITION_KEYS, "event_id").agg(
+        F.max(F.col("table_rows") != F.col("fresh_rows")).alias("differs"),
+        F.sum("table_rows").alias("table_rows"),
+        F.sum("fresh_rows").alias("fresh_rows"),
+    )
+    difference = F.when(F.col("table_rows") == 0, "missing").when(F.col("fresh_rows") == 0, "extra").otherwise("changed")
+    return events.where("differs").select(*PARTITION_KEYS, "event_id", difference.alias("difference"), "table_rows", "fresh_rows")
+
+
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Events filed in an archive hour later than the hour they happened in, with the delay."""
     r = with_archive_hour(with_event_time(raw)).where(F.col("event_time").isNotNull())

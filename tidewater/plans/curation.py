@@ -14,7 +14,7 @@ from tidewater.operators.curate import curate_events, kept
 from tidewater.schemas import CURATED_COLUMNS, PARTITION_KEYS, curated_schema
 from tidewater.session import hadoop_fs, pin_utc
 from tidewater.sinks.parquet import append_parquet
-from tidewater.sinks.tables import add_missing_columns, ensure_namespace, ensure_table, overwrite_partitions, partition_columns
+from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns
 from tidewater.sources.events import read_events
 
 # Properties of the curated catalog table: Parquet data files, and acceptance of incoming
@@ -79,6 +79,17 @@ def read_curated_table(spark: SparkSession, table: str) -> DataFrame:
     return df.select(*[c for c in CURATED_COLUMNS if c in df.columns])
 
 
+def erase_marked_accounts(spark: SparkSession, raw: DataFrame, table: str) -> None:
+    """Delete from the curated table every event of accounts that mark themselves as automation.
+
+    Such an account carries a name ending in exactly ``[bot]`` in any raw event or stored row; all its
+    rows go, whatever name they carry. Rows without an account id stay.
+    """
+    named = raw.select(F.col("actor.id").cast("string").alias("user_id"), F.col("actor.login").alias("user_name"))
+    named = named.unionByName(spark.table(table).select("user_id", "user_name"))
+    delete_by_key(spark, named.where(F.endswith("user_name", F.lit("[bot]"))), table, key="user_id")
+
+
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept rows split into curated rows with an event time, and a quarantine of the rest.
 

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.curate import kept
-from tidewater.plans.curation import curate_to_table
+from tidewater.operators.curate import curate_events
+from tidewater.plans.curation import ensure_event_table
+from tidewater.schemas import CURATED_COLUMNS
 from tidewater.session import pin_utc
+from tidewater.sinks.tables import overwrite_partitions, stage
 from tidewater.sources.events import read_events
 from tidewater.sources.landing import land_archives
 from tidewater.sources.manifest import hourly_manifest
@@ -36,14 +38,13 @@ def land_and_curate_days(
     status = land_archives(spark, manifest, raw_root, status_path, failed_status="missing")
     landed = [f"{raw_root.rstrip('/')}/{r[0]}" for r in status.where(F.col("status") == "landed").select("raw_path").collect()]
     if landed:
-        curate_to_table(spark, landed, table)
+        # Parsed once: both the table and the counts come from the staged rows.
         raw = read_events(spark, landed, with_source=True)
-        per_file = (
-            raw.where(kept())
-            .groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("kept_rows"))
-            .select(F.regexp_extract("source_file", r"(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+/[^/]+)$", 1).alias("raw_path"), "kept_rows")
-        )
+        rows = stage(spark, curate_events(raw, string_ids=True, extra={"source_file": "source_file"}))
+        ensure_event_table(spark, table)
+        overwrite_partitions(spark, rows.select(*CURATED_COLUMNS), table, merge_schema=True)
+        raw_path = F.regexp_extract("source_file", r"(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+/[^/]+)$", 1)
+        per_file = rows.groupBy(raw_path.alias("raw_path")).agg(F.count(F.lit(1)).alias("kept_rows"))
     else:
         per_file = spark.createDataFrame([], "raw_path string, kept_rows bigint")
     return status.join(per_file, "raw_path", "left").select(

@@ -372,6 +372,46 @@ SELECT hour_start,
   CASE WHEN raw_rows IS NULL THEN 'missing' WHEN kept_rows = 0 THEN 'no_kept_rows' ELSE 'ok' END AS status
 FROM hours LEFT JOIN files ON files.archive_hour = hours.hour_start"""
 
+_SAME_PARTITION = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in ("year", "month", "day", "hour"))
+_STORED_COLS = _CURATED_COLS.replace("created_at", "timezone('UTC', created_at) AS created_at")
+
+CURATED_TABLE_DIFF_SQL = f"""
+WITH fresh AS (SELECT {_CURATED_COLS}, ts, CAST(archive_hour AS DATE) AS load_day
+               FROM ({CURATED_TEXT_IDS}) c WHERE {KEPT.replace('type', 'event_type')}),
+last_load AS (SELECT year, month, day, hour, max(load_day) AS load_day FROM fresh GROUP BY ALL),
+stored AS (SELECT a.* EXCLUDE (load_day) FROM fresh a JOIN last_load b ON a.load_day = b.load_day AND {_SAME_PARTITION}
+           UNION ALL
+           SELECT {_STORED_COLS}, CAST(NULL AS BIGINT) AS ts FROM event_table a
+           WHERE NOT EXISTS (SELECT 1 FROM last_load b WHERE {_SAME_PARTITION})),
+sides AS (SELECT *, 1 AS s, 0 AS f FROM stored UNION ALL SELECT * EXCLUDE (load_day), 0 AS s, 1 AS f FROM fresh),
+counted AS (SELECT {_CURATED_COLS}, ts, sum(s) AS s, sum(f) AS f FROM sides GROUP BY ALL)
+SELECT year, month, day, hour, event_id,
+  CASE WHEN sum(s) = 0 THEN 'missing' WHEN sum(f) = 0 THEN 'extra' ELSE 'changed' END AS difference,
+  CAST(sum(s) AS BIGINT) AS table_rows, CAST(sum(f) AS BIGINT) AS fresh_rows
+FROM counted GROUP BY year, month, day, hour, event_id HAVING bool_or(s <> f)"""
+
+ERASE_BOT_ACCOUNTS_SQL = f"""
+WITH marked AS (SELECT CAST(actor.id AS VARCHAR) AS user_id FROM raw_events WHERE actor.login LIKE '%[bot]'
+                UNION SELECT user_id FROM event_table WHERE user_name LIKE '%[bot]')
+SELECT {_STORED_COLS} FROM event_table e WHERE NOT EXISTS (SELECT 1 FROM marked m WHERE m.user_id = e.user_id)"""
+
+
+def _current_names(id_path: str, name_path: str) -> str:
+    return f"""SELECT {id_path} AS id, {name_path} AS name FROM ({_EV}) e
+      WHERE {KEPT} AND {id_path} IS NOT NULL AND {name_path} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {id_path} ORDER BY event_time DESC NULLS LAST, {name_path}) = 1"""
+
+
+EVENT_STAR_SCHEMA_SQL = f"""
+WITH fact AS (SELECT * FROM ({_EV}) e WHERE {KEPT}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY archive_hour, event_time NULLS LAST, type, payload.distinct_size NULLS FIRST,
+                             repo.id NULLS FIRST, actor.id NULLS FIRST, org.id NULLS FIRST) = 1)
+SELECT fact.id AS event_id, type AS event_type, event_time AS created_at, payload.distinct_size AS number_of_commits,
+  repo.id AS repository_id, r.name AS repository_name, actor.id AS user_id, u.name AS user_name, org.id AS org_id, o.name AS org_name
+FROM fact LEFT JOIN ({_current_names('repo.id', 'repo.name')}) r ON r.id = fact.repo.id
+  LEFT JOIN ({_current_names('actor.id', 'actor.login')}) u ON u.id = fact.actor.id
+  LEFT JOIN ({_current_names('org.id', 'org.login')}) o ON o.id = fact.org.id"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

@@ -20,7 +20,8 @@ from tidewater.session import checkpoint_root, conf_override
 from tidewater.sinks.parquet import cluster_by
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
+    """A dotted name with every part in backticks."""
     return ".".join(f"`{part.strip('`')}`" for part in name.split("."))
 
 
@@ -28,7 +29,7 @@ def ensure_namespace(spark: SparkSession, table: str) -> None:
     """Create the table's namespace if it is missing."""
     parts = table.split(".")
     if len(parts) > 1:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote('.'.join(parts[:-1]))}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote('.'.join(parts[:-1]))}")
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -46,7 +47,7 @@ def fresh_location(spark: SparkSession, table: str) -> str:
 
 def _create_sql(table: str, schema: T.StructType, partition_by: Sequence[str], provider: str) -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING {provider}"
+    ddl = f"CREATE TABLE IF NOT EXISTS {quote(table)} ({cols}) USING {provider}"
     return ddl + (" PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")" if partition_by else "")
 
 
@@ -83,7 +84,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def describe_layout(spark: SparkSession, table: str) -> tuple[str | None, list[str]]:
     """The table's storage location and partition columns, from one catalog call."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()
     location = None
     keys: list[str] = []
     in_partitions = False
@@ -116,7 +117,7 @@ def table_provider(spark: SparkSession, table: str) -> str | None:
     """The table's provider (``parquet``, ``iceberg``, ...), or None when the table is missing."""
     if not table_exists(spark, table):
         return None
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect():
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect():
         if (r[0] or "").strip() == "Provider":
             return (r[1] or "").strip().lower()
     return None
@@ -177,7 +178,7 @@ def add_missing_columns(spark: SparkSession, df: DataFrame, table: str) -> list[
             raise TypeError(f"column {f.name}: incoming {f.dataType.simpleString()} conflicts with table {existing.dataType.simpleString()}")
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({cols})")
+        spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(table)
     return [f.name for f in added]
 
@@ -232,7 +233,7 @@ def replace_table(
         return
     location = fresh_location(spark, table)
     cluster_by(df, list(partition_by)).write.format(provider).partitionBy(*partition_by).save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(f"{_create_sql(table, df.schema, partition_by, provider)} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(table)
@@ -303,7 +304,7 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
         view = f"merge_source_{uuid.uuid4().hex[:12]}"
         source.where(F.col(key).isNotNull()).dropDuplicates([key]).createOrReplaceTempView(view)
         spark.sql(
-            f"MERGE INTO {_quote(table)} t USING {view} s ON t.`{key}` = s.`{key}` "
+            f"MERGE INTO {quote(table)} t USING {view} s ON t.`{key}` = s.`{key}` "
             "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
         )
         spark.catalog.dropTempView(view)
@@ -317,29 +318,64 @@ def merge_by_key(spark: SparkSession, source: DataFrame, table: str, key: str) -
     src = stage(spark, src)
     src_keys = src.select(key)
     if not keys:
-        kept = target.join(src_keys, on=key, how="left_anti")
-        location = fresh_location(spark, table)
-        kept.unionByName(src).select(*schema.names).write.format(provider).save(location)
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
+        _rewrite_whole(spark, table, provider, target.join(src_keys, on=key, how="left_anti").unionByName(src))
         return
     matched_parts = target.select(key, *keys).join(src_keys, on=key, how="left_semi").select(*keys)
-    touched = [
-        _partition_key_value(r, keys) for r in matched_parts.unionByName(src.select(*keys)).distinct().collect()
-    ]
+    touched = _partitions_of(matched_parts.unionByName(src.select(*keys)), keys)
+    survivors = target.where(_partition_key(keys).isin(touched)).join(src_keys, on=key, how="left_anti")
+    _rewrite_partitions(spark, table, keys, touched, survivors.unionByName(src))
+
+
+def delete_by_key(spark: SparkSession, doomed: DataFrame, table: str, key: str) -> None:
+    """Delete the rows of ``table`` whose ``key`` occurs in ``doomed``; rows with a NULL key stay.
+
+    Only partitions that hold such a row are rewritten, as in :func:`merge_by_key`.
+    """
+    doomed = stage(spark, doomed.select(key).where(F.col(key).isNotNull()).distinct())
+    provider = table_provider(spark, table)
+    if is_table_format(provider):
+        # Table formats delete rows natively (untested here).
+        view = f"delete_keys_{uuid.uuid4().hex[:12]}"
+        doomed.createOrReplaceTempView(view)
+        spark.sql(f"DELETE FROM {quote(table)} WHERE `{key}` IN (SELECT `{key}` FROM {view})")
+        spark.catalog.dropTempView(view)
+        return
+    target = spark.table(table)
+    keys = partition_columns(spark, table)
+    if not keys:
+        _rewrite_whole(spark, table, provider, target.join(doomed, on=key, how="left_anti"))
+        return
+    touched = _partitions_of(target.select(key, *keys).join(doomed, on=key, how="left_semi"), keys)
+    survivors = target.where(_partition_key(keys).isin(touched)).join(doomed, on=key, how="left_anti")
+    _rewrite_partitions(spark, table, keys, touched, survivors)
+
+
+def _partitions_of(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The partitions that ``rows`` lie in: a list bounded by the table's partition count."""
+    return [_partition_key_value(r, keys) for r in rows.select(*keys).distinct().collect()]
+
+
+def _rewrite_whole(spark: SparkSession, table: str, provider: str, rows: DataFrame) -> None:
+    """Give an unpartitioned table new rows, in a new folder that the catalog then points to."""
+    location = fresh_location(spark, table)
+    rows.select(*spark.table(table).columns).write.format(provider).save(location)
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def _rewrite_partitions(spark: SparkSession, table: str, keys: Sequence[str], touched: Sequence[str], rows: DataFrame) -> None:
+    """Give the touched partitions new rows; those that none of ``rows`` lies in are dropped."""
     if not touched:
         return
-    in_touched = target.where(_partition_key(keys).isin(touched))
-    survivors = in_touched.join(src_keys, on=key, how="left_anti")
     # A dynamic overwrite may read the table it writes: old files go only when all new ones are complete.
-    rewritten = survivors.unionByName(src).select(*schema.names)
-    remaining = {_partition_key_value(r, keys) for r in rewritten.select(*keys).distinct().collect()}
+    rewritten = rows.select(*spark.table(table).columns)
+    remaining = set(_partitions_of(rewritten, keys))
     with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         cluster_by(rewritten, keys).write.insertInto(table, overwrite=True)
     for part in sorted(set(touched) - remaining):
         values = [None if v == "\u0000" else v for v in part.split("\u0001")]
         spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in zip(keys, values))
-        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({spec})")
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(table)
 
 
