@@ -63,7 +63,10 @@ class LineIndex:
         """
         held = self._lines(docs).checkpoint()
         maybe = self._ask(held.select("shard", "key").distinct())
-        repeated = self._documents(maybe).where(F.col("documents") >= self.min_docs)
+        # Written and read again, so that the join below may split a line that very many documents hold.
+        found = f"{self.folder}/repeated/{uuid.uuid4().hex}"
+        self._documents(maybe, self.batches).where(F.col("documents") >= self.min_docs).write.parquet(found)
+        repeated = self.spark.read.parquet(found)
         drops = (
             held.join(repeated.select("key", "last_doc"), "key")
             .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
@@ -105,10 +108,16 @@ class LineIndex:
     def _references(self, batches: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.folder}/references/{b}" for b in batches])
 
-    def _documents(self, keys: DataFrame, before: list[str] | None = None) -> DataFrame:
-        """How many documents hold each of the ``keys``, and the largest; from the batches ``before`` if given."""
-        batches = self.batches if before is None else before
-        per_document = self._references(batches).join(keys.select("key"), "key", "left_semi").groupBy("key", "doc_id").agg(F.sum("refs").alias("refs"))
+    def _documents(self, keys: DataFrame | None, batches: list[str]) -> DataFrame:
+        """How many documents of ``batches`` hold each of the ``keys`` (all if None), and the largest.
+
+        References are dealt out by line and document before they are counted, so that the references
+        of one very common line spread over all tasks.
+        """
+        references = self._references(batches)
+        if keys is not None:
+            references = references.join(keys.select("key"), "key", "left_semi").repartition("key", "doc_id")
+        per_document = references.groupBy("key", "doc_id").agg(F.sum("refs").alias("refs"))
         return per_document.where("refs > 0").groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_doc"))
 
     def _ask(self, keys: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ class LineIndex:
         self._lines(docs).withColumn("refs", F.lit(refs)).write.parquet(f"{self.folder}/references/{batch}")
         after = [*self.batches, batch]
         keys = self._references([batch]).select("shard", "key").distinct()
-        now = self._documents(keys, after).where(F.col("documents") >= self.min_docs).select("key", F.lit(1).alias("now"))
+        now = self._documents(keys if self.batches else None, after).where(F.col("documents") >= self.min_docs).select("key", F.lit(1).alias("now"))
         changes = keys.join(now, "key", "left").withColumn("was", F.lit(0))
         if self.batches:
             was = self._documents(keys, self.batches).where(F.col("documents") >= self.min_docs).select("key", F.lit(1).alias("was"))
