@@ -123,6 +123,27 @@ def test_personal_data(spark, docs):
     assert [text[a:b] for k in personal_data.KINDS for a, b in found[9][k]] == ["someone@example.org", "10.0.0.255", "+1 (423) 555-7379"]
 
 
+def card_number(rng, right: bool = True) -> str:
+    """A made-up card number of 16 digits that passes the Luhn check, or fails it."""
+    head = [int(d) for d in rng.integers(1, 10, 15)]
+    total = sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(head))
+    return "".join(map(str, [*head, (-total + (not right)) % 10]))
+
+
+def test_neighbouring_numbers_are_found(spark):
+    """Two cards, or a phone and an IP address, make one longer match that is not valid. All numbers are made up."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(300):
+        card, phone = card_number(rng, i % 3 > 0), f"+1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
+        rows.append((i, f"paid with {card} {card_number(rng)} today" if i % 2 else f"call {phone} 190.137.223.{i % 250} now, card {card} then"))
+    cards, call = f"{card_number(rng)} {card_number(rng)}", "+1 (826) 555-4081"
+    rows += [(1000, f"paid with {cards} today"), (1001, f"call {call} 190.137.223.204 now")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[1000].text[a:b] for a, b in found[1000].personal.more_card] == cards.split()
+    assert [found[1001].text[a:b] for a, b in found[1001].personal.more_phone] == [call]
+
+
 def test_host_list_at_fetch_time(spark):
     changes = spark.createDataFrame(
         [("Bad.example.org.", "spam", True, 10), ("bad.example.org", "spam", True, 15), ("bad.example.org", "spam", False, 20), ("bad.example.org", "spam", True, 30), (None, None, True, 1)],
