@@ -144,6 +144,21 @@ def test_neighbouring_numbers_are_found(spark):
     assert [found[1001].text[a:b] for a, b in found[1001].personal.more_phone] == [call]
 
 
+def test_mentions_are_no_addresses(spark):
+    """Spelled-out addresses are found, ordinary text around an @ is not. All names and addresses are made up."""
+    rng = np.random.default_rng(5)
+    words = "river stone garden window letter music the of with about evening morning we they saw took".split()
+    rows = []
+    for i in range(400):
+        plain = list(rng.choice(words, 40))
+        plain[20] = f"{rng.choice(words)}.{rng.choice(words)}{i}@{rng.choice(words)}{rng.choice(['', '.example'])}.{rng.choice(['org', 'com'])}"
+        rows.append((i, " ".join(plain)))
+    spelled = "jane.miller3 (at) garden (dot) example (dot) org"
+    rows += [(1000, f"please write to {spelled} about the music"), (1001, "thanks @john for the letter"), (1002, "hello @ the park. We saw the river"), (1003, "thanks @john.smith for the letter"), (1004, "they look at the dot com years")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [found[i].text[a:b] for a, b in found[i].personal.more_email] for i in range(1000, 1005)} == {1000: [spelled], 1001: [], 1002: [], 1003: [], 1004: []}
+
+
 def test_host_list_at_fetch_time(spark):
     changes = spark.createDataFrame(
         [("Bad.example.org.", "spam", True, 10), ("bad.example.org", "spam", True, 15), ("bad.example.org", "spam", False, 20), ("bad.example.org", "spam", True, 30), (None, None, True, 1)],
