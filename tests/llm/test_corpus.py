@@ -69,6 +69,15 @@ def test_cuckoo_filter_inserts_and_deletes():
     assert known.contains(keys[2500:]).all() and known.contains(keys[:2500]).mean() < 0.01
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_deletion_from_many_layers_loses_no_other_key(seed):
+    keys = np.random.default_rng(seed).integers(0, 1 << 63, 120_000).astype(np.uint64) * np.uint64(2)
+    known = CuckooFilter()
+    known.insert(keys)
+    known.delete(keys[::2])
+    assert len(known.layers) > 3 and known.contains(keys[1::2]).all() and known.contains(keys[::2]).mean() < 0.01
+
+
 def test_repeated_lines_go_and_deletion_restores(spark, docs, scratch):
     index = line_dedup.LineIndex(spark, scratch, shards=3)
     index.insert(docs)

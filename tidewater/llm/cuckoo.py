@@ -76,11 +76,18 @@ class CuckooFilter:
         return False
 
     def delete(self, keys: np.ndarray) -> None:
-        """Take out keys that were inserted before."""
+        """Take out keys that were inserted before.
+
+        Equal fingerprints in the same buckets of one layer stand for each other, but not across layers,
+        where another key may own the match. A key that matches in several layers therefore stays, as a
+        false positive, so that no other key is lost.
+        """
         for p, a in zip(*(x.tolist() for x in self._parts(keys))):
-            places = ((t, b) for t in self.layers for b in (a & (len(t) - 1), (a & (len(t) - 1)) ^ _spread(p, len(t))))
-            for t, b in places:
-                slot = np.flatnonzero(t[b] == p)
-                if len(slot):
-                    t[b, slot[0]] = 0
-                    break
+            found = []
+            for t in self.layers:
+                one = a & (len(t) - 1)
+                slots = [(t, b, s) for b in (one, one ^ _spread(p, len(t))) for s in np.flatnonzero(t[b] == p)]
+                found += slots[:1]
+            if len(found) == 1:
+                t, b, s = found[0]
+                t[b, s] = 0

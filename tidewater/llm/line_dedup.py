@@ -4,7 +4,8 @@ A ``LineIndex`` keeps an exact table of references (which document holds which l
 of it, cuckoo filters that hold the repeated lines, one filter per shard of the line keys. Cleaning
 asks the filters about each distinct line first, so only lines that may be repeated reach the exact
 table. Deleting documents takes their references back and, where a line is no longer repeated, its
-filter entry too: the index is then as if they had never been inserted.
+filter entry too, unless that might be another line's: cleaning then gives the same as if they had
+never been inserted.
 """
 
 from __future__ import annotations
