@@ -196,6 +196,14 @@ def test_language(spark):
     assert {r.doc_id: r.language.lang for r in language.identify(asked, learn).collect()} == {1: "aa", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_symbols_are_no_letters(spark):
+    learn = spark.createDataFrame([(1, "the thing that they thought through", "aa")], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "😀🎉 🚀"), (2, "𐐀𐐁𐐂")], "doc_id long, text string")
+    found = {r.doc_id: r.language for r in language.identify(asked, learn).collect()}
+    assert tuple(found[1]) == ("und", 0.0) and found[2].lang == "aa"
+    assert (language.text_vectors(["the 😀 thing".encode()]) == language.text_vectors([b"the  thing"])).all()
+
+
 def test_ngram_scores(spark, docs):
     held = F.coalesce(F.col("doc_id") == 7, F.lit(False))
     scored = ngram_model.score_texts(docs, held, chunk_bytes=200, shard_bytes=500).collect()

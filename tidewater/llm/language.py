@@ -7,6 +7,8 @@ its prototype, and a text belongs to the language whose prototype points most ne
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,10 +23,10 @@ UNKNOWN = "und"
 
 
 def _letter_codes() -> np.ndarray:
-    """For each UTF-16 unit: 0 if it is no letter, else 1 to 127. Letters are lowered; a to z and the common accented ones stay apart."""
-    codes = np.zeros(1 << 16, np.uint8)
-    for c in range(1 << 16):
-        if chr(c).isalpha() or 0xD800 <= c < 0xE000:
+    """For each code point: 0 if it is no letter, else 1 to 127. Letters are lowered; a to z and the common accented ones stay apart."""
+    codes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for c in range(len(codes)):
+        if chr(c).isalpha():
             low = ord(chr(c).lower()[0])
             codes[c] = low - 96 if low < 128 else 27 + low % 100
     return codes
@@ -54,8 +56,8 @@ def text_vectors(texts: list[bytes]) -> np.ndarray:
     """The bundled vector of each whole text; all zero if it has no letter."""
     numbers, owners = [], []
     for i, t in enumerate(texts):
-        units = np.frombuffer(t.decode().encode("utf-16-le"), "<u2")
-        codes = np.concatenate([[0], _CODES[units], [0]]).astype(np.int32)
+        points = np.frombuffer(t.decode().encode("utf-32-le"), "<u4")
+        codes = np.concatenate([[0], _CODES[points], [0]]).astype(np.int32)
         codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
         if len(codes) >= N:
             found = sum(codes[p : len(codes) - N + 1 + p] * LETTERS ** (N - 1 - p) for p in range(N))
