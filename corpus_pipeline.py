@@ -31,16 +31,29 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return cleaned.select(*docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row, as ids may be null or repeated.
+
+    The rows are written with their numbers, so that a row has the same one whenever it is read.
+    """
+    path = scratch_path(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates."""
-    others = near_duplicates(spark, docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that of the smallest id, of each group of near-duplicates; null ids come last."""
+    rows = with_row_keys(spark, docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    others = near_duplicates(spark, rows.select(order.alias("doc_id"), "text")).where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold too much benchmark text."""
-    found = contamination(spark, docs, load(spark, root, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows that hold too much benchmark text."""
+    rows = with_row_keys(spark, docs)
+    found = contamination(spark, rows.select(F.col("_row").alias("doc_id"), "text"), load(spark, root, "benchmark")).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import language, line_dedup, ngram_model, packing, personal_data, phrases, quality, simhash, toxicity, url_filter
 from tidewater.llm.cuckoo import CuckooFilter
 
@@ -111,6 +112,18 @@ def test_phrases_and_near_matches(spark, docs):
     assert found[8, 1].contaminated and found[4, 0].n_hit == 0 and not found[10, 6000].contaminated
 
 
+def test_stages_judge_rows_not_ids(spark, scratch):
+    """Ids that are null, repeated with their row, or shared by different texts. The texts are made up."""
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (2, PASSAGE), (None, PASSAGE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(1, one), (None, two), (2, three), (2, PASSAGE)])
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert collections.Counter(map(tuple, clean.collect())) == collections.Counter(rows[:6])
+
+
 def test_quality_rules_and_statistics(spark, docs):
     rng = np.random.default_rng(2)
     share = rng.random(600)
