@@ -2,8 +2,7 @@
 
 Fingerprints are compared through an inverted index over their eight positional bytes. Two that
 differ in few bits must agree in most bytes; the index lists fingerprints by the bytes they must
-share, pairs on a common list are tallied byte by byte, and those with enough equal bytes are
-verified bit by bit. Groups are the connected components of the links that remain.
+share, and pairs on a common list are verified bit by bit. Groups are the connected components of the links that remain.
 """
 
 from __future__ import annotations
@@ -60,9 +59,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     lists = prints.select(F.col("print"), F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "shared"))
     a, b = lists.alias("a"), lists.alias("b")
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
-    tally = sum(F.when(F.shiftrightunsigned(differing, 8 * p).bitwiseAND(F.lit(0xFF)) == 0, 1).otherwise(0) for p in range(BYTES))
     on = (F.col("a.positions") == F.col("b.positions")) & (F.col("a.shared") == F.col("b.shared")) & (F.col("a.print") < F.col("b.print"))
-    return a.join(b, on & (tally >= least) & (F.bit_count(differing) <= max_bits)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
+    return a.join(b, on & (F.bit_count(differing) <= max_bits)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
