@@ -161,13 +161,19 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return sums / np.convolve(np.ones(len(values)), weights)[reach : reach + len(values)]
 
 
-def threshold(values: np.ndarray) -> float:
-    """The value that parts ``values`` into two clusters with the least squares around their means; entries from it on form the upper one."""
+def threshold(values: np.ndarray, least: float = 0.7) -> float:
+    """The value from which on entries form the upper of two clusters, cut for the least squares around their means.
+
+    If the means are less than ``least`` apart, a factor of two for logarithms, all entries form one cluster.
+    """
     ranked = np.sort(values)
     n = np.arange(1, len(ranked))
+    if not len(n):
+        return float(ranked[0])
     sums = np.cumsum(ranked)
-    between = (sums[:-1] / n - (sums[-1] - sums[:-1]) / (len(ranked) - n)) ** 2 * n * (len(ranked) - n)
-    return float(ranked[int(np.argmax(between)) + 1]) if len(n) and ranked[0] < ranked[-1] else float(ranked[0])
+    apart = (sums[-1] - sums[:-1]) / (len(ranked) - n) - sums[:-1] / n
+    cut = int(np.argmax(apart**2 * n * (len(ranked) - n)))
+    return float(ranked[cut + 1] if apart[cut] >= least else ranked[0])
 
 
 def article_lines(lines: list[Line], share: float = 0.8) -> list[str]:
