@@ -92,12 +92,11 @@ class Lines(HTMLParser):
         return self.lines
 
     def end_line(self) -> None:
-        """Close the current line; if it has no text, its tags count for the next one."""
+        """Close the current line; one without text is left out."""
         text = " ".join("".join(self.text).split())
         if text:
             self.lines.append(Line(text, max(self.tags, 1), self.plain, tuple(self.open)))
-            self.tags = 0
-        self.text, self.plain = [], 0
+        self.text, self.tags, self.plain = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         last = self.open[-1].tag
@@ -195,11 +194,12 @@ def article_lines(lines: list[Line], share: float = 0.8) -> list[str]:
     held = Counter()
     for x, weight in zip(lines, weights):
         held.update(dict.fromkeys(x.path, weight))
-    chosen = PAGE
-    for element in lines[int(np.argmax(weights))].path[1:]:
-        if chosen.tag == "article" or element.tag not in HOLDERS or held[element] <= (0.5 if element.tag in ("article", "main") else share) * held[PAGE]:
+    chosen, depth = PAGE, 1
+    while chosen.tag != "article" and (below := {x.path[depth] for x in lines if len(x.path) > depth and x.path[depth - 1] == chosen}):
+        element = max(below, key=lambda e: (held[e], -e.number))
+        if element.tag not in HOLDERS or held[element] <= (0.5 if element.tag in ("article", "main") else share) * held[PAGE]:
             break
-        chosen = element
+        chosen, depth = element, depth + 1
     inside = [chosen in x.path for x in lines]
     start = inside.index(True)
     titles = [any(e.tag == "h1" for e in x.path) for x in lines]
