@@ -3,14 +3,15 @@
 The index is made of segments, each over the words of some documents: the sorted terms, and for each
 term the positions where it stands. A query phrase starts from its rarest term in the segment; the
 lists of its other terms, shifted by their places in the phrase, are intersected with it in order of
-length. Segments are independent, so the search needs no shuffle, and test items are sent to them in
-blocks of bounded size.
+length. Segments are independent, so the search needs no shuffle. Test items are sent to them in blocks of
+bounded size, one block after the other, so that neither the driver nor a task ever holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import hash_words, utf8, word_table
-from tidewater.session import scratch_path, ship_package
+from tidewater.session import conf_override, scratch_path, ship_package
 from tidewater.sources.lake import load
 
 #: Words are runs of digits, ASCII letters (A-Z lowered) and all bytes beyond ASCII.
@@ -27,10 +28,12 @@ _WORDS = word_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=
 #: Free positions between documents, so that no phrase spans two.
 GAP = 64
 SEGMENT = "segment long, doc_ids array<long>, begins binary, lengths binary, terms binary, lists binary, positions binary"
+#: Arrow batches and row groups hold few segments at a time, as these are large rows.
+BATCH = 8 << 20
 MATCH = "segment long, place int, item string, start long, length long, exact boolean"
 
 
-def build_index(docs: DataFrame, path: str, segment_bytes: int = 6_000_000) -> DataFrame:
+def build_index(docs: DataFrame, path: str, segment_bytes: int = 2_000_000) -> DataFrame:
     """Write the postings of all words of ``docs`` to ``path`` and return the segments. Null texts have no words."""
     ship_package(docs.sparkSession)
 
@@ -59,24 +62,38 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = 6_000_000) -> D
         if ids:
             yield pa.RecordBatch.from_pylist([segment(number, ids, texts)], schema)
 
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SEGMENT).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    segments = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SEGMENT)
+    _write(segments, path)
+    return spark.read.parquet(path)
 
 
-def item_windows(items: list[tuple[str, bytes]], width: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-    """The distinct phrases of the items, by length: a matrix of word hashes, and for each row the items it stands in.
+def _write(rows: DataFrame, path: str) -> None:
+    """Add rows that are large, or made from large ones, to the dataset at ``path``, with few of them in memory at a time."""
+    with conf_override(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH)):
+        rows.write.mode("append").option("parquet.block.size", BATCH).parquet(path)
 
-    A phrase is ``width`` consecutive words of an item; an item of fewer words, but not none, is one phrase.
+
+class Phrases(NamedTuple):
+    """The phrases of some items: the hashes of all their words, and by length, where phrases start and which item they belong to.
+
+    A phrase is a number of consecutive words of an item; an item of fewer words, but not none, is one phrase.
     """
-    words, firsts = hash_words([t for _, t in items], _WORDS)
-    phrases: dict[int, dict[bytes, set[int]]] = {}
-    for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
-        size = min(width, b - a)
-        for s in range(a, b - size + 1) if size else ():
-            phrases.setdefault(int(size), {}).setdefault(words[s : s + size].tobytes(), set()).add(i)
-    return [
-        (np.frombuffer(b"".join(found), np.uint64).reshape(-1, size), [np.array(sorted(x)) for x in found.values()]) for size, found in sorted(phrases.items())
-    ]
+
+    words: np.ndarray
+    starts: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, texts: list[bytes], width: int) -> Phrases:
+        words, firsts = hash_words(texts, _WORDS)
+        lengths = np.diff(firsts)
+        starts = {}
+        for size in np.unique(np.minimum(lengths, width)[lengths > 0]).tolist():
+            items = np.flatnonzero(np.minimum(lengths, width) == size)
+            times = lengths[items] - size + 1
+            inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            starts[size] = (np.repeat(firsts[items], times) + inner, np.repeat(items, times))
+        return cls(words, starts)
 
 
 class Segment:
@@ -89,17 +106,20 @@ class Segment:
         self.sizes = np.diff(np.append(self.lists, len(positions)))
         self.keys = (np.repeat(np.arange(len(self.terms)), self.sizes) << 32) + positions
 
-    def find(self, phrases: np.ndarray, slop: int, most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(phrase row, start, exact) of every place where all terms stand within ``slop`` words of their place."""
+    def find(self, phrases: Phrases, size: int, slop: int, most: int = 250_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(item, start, exact) of every place where all terms of a phrase of ``size`` words stand within ``slop`` words of their place."""
         if not len(self.terms):
             return
-        terms = np.minimum(np.searchsorted(self.terms, phrases), len(self.terms) - 1)
-        rows = np.flatnonzero((self.terms[terms] == phrases).all(axis=1))
-        terms = terms[rows]
+        known = np.minimum(np.searchsorted(self.terms, phrases.words), len(self.terms) - 1)
+        missing = np.concatenate([[0], np.cumsum(self.terms[known] != phrases.words)])
+        starts, items = phrases.starts[size]
+        whole = missing[starts + size] == missing[starts]
+        starts, items = starts[whole], items[whole]
+        terms = known[starts[:, None] + np.arange(size)]
         rarest = np.argsort(self.sizes[terms], axis=1, kind="stable")
-        seeds = self.sizes[np.take_along_axis(terms, rarest[:, :1], 1)[:, 0]] if len(rows) else np.zeros(0, np.int64)
+        seeds = self.sizes[np.take_along_axis(terms, rarest[:, :1], 1)[:, 0]] if len(terms) else np.zeros(0, np.int64)
         ends = np.cumsum(seeds)
-        for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(ends // most)) + 1):
+        for part in np.split(np.arange(len(terms)), np.flatnonzero(np.diff(ends // most)) + 1):
             if not len(part):
                 continue
             which = np.repeat(part, seeds[part])
@@ -107,7 +127,7 @@ class Segment:
             inner = np.arange(len(which)) - np.repeat(np.cumsum(seeds[part]) - seeds[part], seeds[part])
             start = (self.keys[np.repeat(self.lists[first], seeds[part]) + inner] & 0xFFFFFFFF) - rarest[which, 0]
             exact = np.ones(len(which), bool)
-            for k in range(1, phrases.shape[1]):
+            for k in range(1, size):
                 place = rarest[which, k]
                 wanted = (terms[which, place] << 32) + start + place
                 near = np.searchsorted(self.keys, wanted - slop)
@@ -117,20 +137,16 @@ class Segment:
                     at = self.keys[np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)]
                     exact &= at == wanted
                 which, start, exact = which[alive], start[alive], exact[alive]
-            yield rows[which], start, exact
+            yield items[which], start, exact
 
-    def matches(self, windows: list, names: list[str], slop: int) -> Iterator[tuple]:
+    def matches(self, phrases: Phrases, names: list[str], slop: int) -> Iterator[tuple]:
         """Runs of overlapping or touching phrase matches: (segment, document's place, item, start, length, exact)."""
-        found = []
-        for phrases, owners in windows:
-            for row, start, exact in self.find(phrases, slop):
-                times = np.array([len(owners[r]) for r in row], np.int64)
-                item = np.concatenate([owners[r] for r in row]) if len(row) else np.zeros(0, np.int64)
-                found.append(np.stack([item, np.repeat(exact, times), np.repeat(start, times), np.repeat(start, times) + phrases.shape[1]]))
+        found = [np.stack([item, exact, start, start + size]) for size in phrases.starts for item, start, exact in self.find(phrases, size, slop)]
         if not found:
             return
         item, exact, start, end = np.concatenate(found, axis=1)
-        place = np.searchsorted(self.begins, start, side="right") - 1
+        # A near match may start up to ``slop`` words before its document.
+        place = np.searchsorted(self.begins, start + slop, side="right") - 1
         order = np.lexsort((start, place, exact, item))
         item, exact, start, end, place = (x[order] for x in (item, exact, start, end, place))
         new = np.ones(len(item), bool)
@@ -139,29 +155,33 @@ class Segment:
         last = np.append(first[1:], len(item)) - 1
         for a, b in zip(first, last):
             p = int(place[a])
-            yield self.number, p, names[item[a]], int(start[a] - self.begins[p]), int(end[b] - start[a]), bool(exact[a])
+            yield self.number, p, names[item[a]], max(0, int(start[a] - self.begins[p])), int(end[b] - start[a]), bool(exact[a])
 
 
 def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slop: int = 2, block_bytes: int = 8_000_000) -> DataFrame:
     """Where the documents of ``index`` hold phrases of ``items`` (item_id, text): exact matches, and near ones within ``slop``.
 
     A row is a run of matched phrases of one item: ``place`` is the document's place in its segment,
-    ``start`` its word. All items are searched for, in blocks of about ``block_bytes`` of text. Items
+    ``start`` its word. All items are searched for, in blocks of about ``block_bytes`` of text, each with
+    a scan of the index; the matches are written to the shared checkpoint folder. Items
     without words match nothing; a null item_id is reported as null.
     """
 
-    def search(names: list[str], windows: list) -> DataFrame:
+    spark = index.sparkSession
+    path = scratch_path(spark, "matches")
+    spark.createDataFrame([], MATCH).write.parquet(path)
+
+    def search(names: list[str], phrases: Phrases) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
             for batch in batches:
                 for i in range(batch.num_rows):
-                    rows = list(Segment(batch.slice(i, 1).to_pylist()[0]).matches(windows, names, slop))
+                    rows = list(Segment(batch.slice(i, 1).to_pylist()[0]).matches(phrases, names, slop))
                     columns = zip(*rows) if rows else [[]] * 6
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in MATCH.split(", ")])
 
         return index.drop("doc_ids", "lengths").mapInArrow(run, MATCH)
 
-    found = index.sparkSession.createDataFrame([], MATCH)
     size = 0
 
     def block(item) -> int:
@@ -171,9 +191,9 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slop: int
 
     rows = items.where("text IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator()
     for _, part in groupby(rows, key=block):
-        texts = [(r.item_id, r.text.encode()) for r in part]
-        found = found.unionByName(search([name for name, _ in texts], item_windows(texts, width)))
-    return found
+        names, texts = zip(*((r.item_id, r.text.encode()) for r in part))
+        _write(search(list(names), Phrases.of(list(texts), width)), path)
+    return spark.read.parquet(path)
 
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, width: int = 13) -> DataFrame:
@@ -183,7 +203,7 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, width:
     wordless texts are not. ``n_near`` counts items that only match nearly (words moved by up to two places).
     """
     index = build_index(docs, scratch_path(spark, "phrases"))
-    found = find_phrases(index, items, width).checkpoint()
+    found = find_phrases(index, items, width)
     by_start = Window.partitionBy("segment", "place").orderBy("start", "length", "item")
     reached = F.coalesce(F.max(F.col("start") + F.col("length")).over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     fresh = F.greatest(F.lit(0), F.col("start") + F.col("length") - F.greatest("start", reached))
