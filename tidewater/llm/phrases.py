@@ -29,11 +29,11 @@ _WORDS = word_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=
 GAP = 64
 SEGMENT = "segment long, doc_ids array<long>, begins binary, lengths binary, terms binary, lists binary, positions binary"
 #: Arrow batches and row groups hold few segments at a time, as these are large rows.
-BATCH = 8 << 20
+BATCH = 4 << 20
 MATCH = "segment long, place int, item string, start long, length long, exact boolean"
 
 
-def build_index(docs: DataFrame, path: str, segment_bytes: int = 2_000_000) -> DataFrame:
+def build_index(docs: DataFrame, path: str, segment_bytes: int = 500_000) -> DataFrame:
     """Write the postings of all words of ``docs`` to ``path`` and return the segments. Null texts have no words."""
     ship_package(docs.sparkSession)
 
