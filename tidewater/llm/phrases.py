@@ -71,7 +71,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = 500_000) -> Dat
 def _write(rows: DataFrame, path: str) -> None:
     """Add rows that are large, or made from large ones, to the dataset at ``path``, with few of them in memory at a time."""
     with conf_override(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH)):
-        rows.write.mode("append").option("parquet.block.size", BATCH).parquet(path)
+        rows.write.mode("append").option("parquet.block.size", BATCH).option("compression", "zstd").parquet(path)
 
 
 class Phrases(NamedTuple):
