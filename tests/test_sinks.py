@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pathlib
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +197,47 @@ def test_failed_replacement_keeps_the_table(spark):
     assert spark.table(table).count() == 3
     tables.replace_table(spark, spark.table(table).withColumn("part", F.col("id") % 2), table, partition_by=["part"])
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_readers_always_find_a_replaced_table(spark):
+    """A reader that never pauses sees only whole versions, while schema and partitioning change."""
+    name = _name("swapped")
+    versions = [(spark.range(n).withColumn("part", F.col("id") % 3), keys) for n, keys in ((10, []), (20, ["part"]), (30, []), (40, ["part"]))]
+    tables.replace_table(spark, versions[0][0], name)
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(tables.read_table(spark, name).count())
+
+    with ThreadPoolExecutor(2) as pool:
+        readers = [pool.submit(read) for _ in range(2)]
+        for df, keys in versions[1:]:
+            tables.replace_table(spark, df, name, keys)
+            assert tables.partition_columns(spark, name) == keys
+        done.set()
+        for r in readers:
+            r.result()
+    assert seen and set(seen) <= {10, 20, 30, 40}
+    assert not spark.catalog.tableExists(f"{name}__next") and not spark.catalog.tableExists(f"{name}__previous")
+    assert len(tables.remove_old_versions(spark, name)) == 3
+    assert tables.read_table(spark, name).count() == 40 and tables.remove_old_versions(spark, name) == []
+
+
+def test_replacement_cut_off_between_renames(spark, monkeypatch):
+    name = _name("cut_off")
+    tables.replace_table(spark, spark.range(5), name)
+    plain = type(spark).sql
+
+    def stops(self, statement, *args, **kwargs):
+        if "__next` RENAME TO" in statement or "__previous` RENAME TO" in statement:
+            raise KeyboardInterrupt
+        return plain(self, statement, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stops)
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_table(spark, spark.range(7), name)
+    monkeypatch.undo()
+    assert not spark.catalog.tableExists(name) and tables.read_table(spark, name).count() == 7
+    tables.replace_table(spark, tables.read_table(spark, name).where("id > 0"), name)
+    assert spark.table(name).count() == 6

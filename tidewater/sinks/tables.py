@@ -12,14 +12,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import checkpoint_root, conf_override
+from tidewater.session import checkpoint_root, conf_override, hadoop_fs
 from tidewater.sinks.parquet import cluster_by
 
 
+#: Folders made by this process, by table.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def quote(name: str) -> str:
     """A dotted name with every part in backticks."""
     return ".".join(f"`{part.strip('`')}`" for part in name.split("."))
@@ -42,7 +47,9 @@ def fresh_location(spark: SparkSession, table: str) -> str:
     Table folders are never reused, so files left by an earlier session or by a write that failed are
     in nobody's way, and readers of the previous version keep their files.
     """
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}/{uuid.uuid4().hex}"
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}/{uuid.uuid4().hex}"
+    _WRITTEN.setdefault(table, []).append(path)
+    return path
 
 
 def _create_sql(table: str, schema: T.StructType, partition_by: Sequence[str], provider: str) -> str:
@@ -78,8 +85,24 @@ def ensure_table(
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Resolve a qualified table name to its DataFrame."""
-    return spark.table(table)
+    """Resolve a qualified table name to its DataFrame, also while :func:`replace_table` replaces the table.
+
+    Between two renames a replaced table has no entry under its name; its successor, complete by then, is
+    read instead. The same holds after a replacement that was cut off at that point.
+    """
+    for name in (table, _successor(table), table):
+        try:
+            return spark.table(name)
+        except AnalysisException as e:
+            if e.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            missing = e
+    raise missing
+
+
+def _successor(table: str) -> str:
+    """Where the next version of a table is prepared."""
+    return f"{table}__next"
 
 
 def describe_layout(spark: SparkSession, table: str) -> tuple[str | None, list[str]]:
@@ -218,9 +241,10 @@ def replace_table(
 ) -> None:
     """Create or replace a table's rows, schema and partitioning.
 
-    The new files are written to a fresh folder first, and the catalog entry moves there only when they
-    are complete: after a failed write the table is as it was. ``df`` may read the table itself. The
-    previous files stay for readers that still use them.
+    The new version is complete, partitions included, before the catalog gives it the table's name. Until
+    then the table is as it was, also after a failure, and readers through :func:`read_table` find one
+    version or the other at any moment. ``df`` may read the table itself. The previous files stay for
+    readers that still use them; see :func:`remove_old_versions`.
     """
     ensure_namespace(spark, table)
     if is_table_format(provider):
@@ -233,10 +257,39 @@ def replace_table(
         return
     location = fresh_location(spark, table)
     cluster_by(df, list(partition_by)).write.format(provider).partitionBy(*partition_by).save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    spark.sql(f"{_create_sql(table, df.schema, partition_by, provider)} LOCATION '{location}'")
+    upcoming, previous = _successor(table), f"{table}__previous"
+    if not table_exists(spark, table) and table_exists(spark, upcoming):
+        # An earlier replacement was cut off between its two renames.
+        spark.sql(f"ALTER TABLE {quote(upcoming)} RENAME TO {quote(table)}")
+    for leftover in (upcoming, previous):
+        spark.sql(f"DROP TABLE IF EXISTS {quote(leftover)}")
+    spark.sql(f"{_create_sql(upcoming, df.schema, partition_by, provider)} LOCATION '{location}'")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(upcoming)
+    existed = table_exists(spark, table)
+    if existed:
+        spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(previous)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote(upcoming)} RENAME TO {quote(table)}")
+    except Exception:
+        if existed:
+            spark.sql(f"ALTER TABLE {quote(previous)} RENAME TO {quote(table)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
+
+
+def remove_old_versions(spark: SparkSession, table: str) -> list[str]:
+    """Delete the folders of former versions of ``table`` that this process wrote, and return them.
+
+    The current version stays. Call it when no reader of a former version is left.
+    """
+    current = _norm_uri(describe_layout(spark, table)[0] or "")
+    old = [path for path in _WRITTEN.get(table, []) if _norm_uri(path) != current]
+    for path in old:
+        fs, folder = hadoop_fs(spark, path)
+        fs.delete(folder, True)
+        _WRITTEN[table].remove(path)
+    return old
 
 
 def overwrite_partitions(
