@@ -52,6 +52,9 @@ JOBS = {
     "archive_gap_report": (reports.archive_gap_report, ref.ARCHIVE_GAP_REPORT_SQL),
     "account_first_seen": (reports.account_first_seen, ref.ACCOUNT_FIRST_SEEN_SQL),
     "event_star_schema": (star_schema.event_star_schema, ref.EVENT_STAR_SCHEMA_SQL),
+    "related_repos": (reports.related_repos, ref.RELATED_REPOS_SQL),
+    "table_names_as_of": (reports.table_names_as_of, ref.TABLE_NAMES_AS_OF_SQL),
+    "contributor_funnel": (reports.contributor_funnel, ref.CONTRIBUTOR_FUNNEL_SQL),
     "typed_rows": (trips.typed_rows, ref.TYPED_ROWS_SQL),
     "table_scan": (trips.table_scan, ref.TABLE_SCAN_SQL),
     "create_table": (trips.create_table, ref.CREATE_TABLE_SQL),

@@ -412,6 +412,32 @@ FROM fact LEFT JOIN ({_current_names('repo.id', 'repo.name')}) r ON r.id = fact.
   LEFT JOIN ({_current_names('actor.id', 'actor.login')}) u ON u.id = fact.actor.id
   LEFT JOIN ({_current_names('org.id', 'org.login')}) o ON o.id = fact.org.id"""
 
+RELATED_REPOS_SQL = """
+WITH stars AS (SELECT DISTINCT repo.id AS r, actor.id AS a FROM raw_events WHERE type = 'WatchEvent' AND repo.id IS NOT NULL AND actor.id IS NOT NULL),
+sizes AS (SELECT r, count(*) AS n FROM stars GROUP BY r),
+pairs AS (SELECT x.r, y.r AS o, count(*) AS shared FROM stars x JOIN stars y ON x.a = y.a AND x.r <> y.r GROUP BY ALL),
+scored AS (SELECT p.r, o, shared, shared / (s.n + t.n - shared) AS similarity FROM pairs p JOIN sizes s ON s.r = p.r JOIN sizes t ON t.r = p.o),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY r ORDER BY shared DESC, similarity DESC, o) AS place FROM scored)
+SELECT r AS repository_id, CAST(place AS INTEGER) AS rank, o AS related_id, shared, similarity FROM ranked WHERE place <= 10"""
+
+TABLE_NAMES_AS_OF_SQL = f"""
+WITH seen AS (SELECT CAST(repo.id AS VARCHAR) AS id, event_time, min(repo.name) AS name FROM ({_EV}) e
+              WHERE event_time IS NOT NULL AND repo.id IS NOT NULL AND repo.name IS NOT NULL GROUP BY ALL),
+stored AS (SELECT event_id, repository_id, repository_name, timezone('UTC', created_at) AS stored_at, row_number() OVER () AS n FROM event_table),
+found AS (SELECT n, arg_max(name, event_time) AS name_then FROM stored JOIN seen ON id = repository_id AND event_time <= stored_at GROUP BY n)
+SELECT event_id, repository_id, repository_name, name_then, name_then IS NOT NULL AND name_then IS DISTINCT FROM repository_name AS stale
+FROM stored LEFT JOIN found USING (n)"""
+
+CONTRIBUTOR_FUNNEL_SQL = f"""
+WITH e AS (SELECT DISTINCT repo.id AS r, actor.id AS a, event_time AS at, type, payload.action AS action FROM ({_EV}) e
+           WHERE event_time IS NOT NULL AND repo.id IS NOT NULL AND actor.id IS NOT NULL),
+s AS (SELECT * FROM e WHERE type = 'WatchEvent'),
+f AS (SELECT s.r, s.a, s.at AS star, e.at AS fork FROM s JOIN e USING (r, a) WHERE e.type = 'ForkEvent' AND e.at BETWEEN s.at AND s.at + INTERVAL 7 DAY),
+c AS (SELECT f.r, f.a FROM f JOIN e USING (r, a) WHERE e.type = 'PullRequestEvent' AND action = 'opened' AND e.at BETWEEN fork AND star + INTERVAL 7 DAY)
+SELECT r AS repository_id, count(DISTINCT a) AS starred,
+  (SELECT count(DISTINCT a) FROM f WHERE f.r = s.r) AS forked, (SELECT count(DISTINCT a) FROM c WHERE c.r = s.r) AS contributed
+FROM s GROUP BY r"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

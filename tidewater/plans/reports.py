@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import activity, audit, behaviour, fields, graph, text, trips
+from tidewater.operators import activity, audit, behaviour, fields, funnel, graph, names, related, text, trips
 from tidewater.session import pin_utc
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.manifest import archive_span_manifest
@@ -142,7 +142,20 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.user_sessions(_raw(spark, root))
 
 
+def contributor_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.contributor_funnel(_raw(spark, root))
+
+
+def related_repos(spark: SparkSession, root: str) -> DataFrame:
+    return related.related_repositories(related.star_links(_raw(spark, root)))
+
+
 # Archive audits.
+def table_names_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Which events of the catalog table are stored under a name their repository did not carry at the time."""
+    return names.names_as_of(load(spark, root, "event_table"), names.name_periods(_raw(spark, root)))
+
+
 def dedup_events(spark: SparkSession, root: str) -> DataFrame:
     return audit.dedup_events(_raw(spark, root))
 
