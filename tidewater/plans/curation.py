@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.time import parse_event_time
 from tidewater.operators.curate import curate_events, kept
-from tidewater.schemas import CURATED_COLUMNS, PARTITION_KEYS, curated_schema
+from tidewater.schemas import CURATED_COLUMNS, CURATION_READ_SCHEMA, PARTITION_KEYS, curated_schema
 from tidewater.session import hadoop_fs, pin_utc
 from tidewater.sinks.parquet import append_parquet
 from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns
@@ -35,6 +35,44 @@ def curate_to_parquet(spark: SparkSession, source: str | Sequence[str], destinat
     append_parquet(curate_events(raw), destination)
 
 
+def curate_with_payload(spark: SparkSession, source: str | Sequence[str], destination: str) -> None:
+    """As :func:`curate_to_parquet`, with each event's whole payload in a 25th column, ``payload``.
+
+    The payload is read and stored as a variant, which holds any record: fields that no schema here knows
+    are kept, also those that first appear in a later file.
+    """
+    pin_utc(spark)
+    schema = T.StructType([T.StructField("payload", T.VariantType()) if f.name == "payload" else f for f in CURATION_READ_SCHEMA.fields])
+    known = {f: F.try_variant_get("payload", f"$.{f}", "bigint").alias(f) for f in ("push_id", "distinct_size")}
+    language = F.try_variant_get("payload", "$.pull_request.base.repo.language", "string").alias("language")
+    nested = F.struct(*known.values(), F.struct(F.struct(F.struct(language).alias("repo")).alias("base")).alias("pull_request"))
+    raw = read_events(spark, source, schema).withColumns({"whole": F.col("payload"), "payload": nested})
+    append_parquet(curate_events(raw, extra={"payload": "whole"}), destination)
+
+
+def payload_details(curated: DataFrame) -> DataFrame:
+    """Fields that reports take from the stored payloads: null where a payload lacks them."""
+
+    def field(path: str, kind: str = "string"):
+        return F.try_variant_get("payload", f"$.{path}", kind)
+
+    return curated.select(
+        "event_id",
+        field("action").alias("action"),
+        field("ref").alias("ref"),
+        field("number", "bigint").alias("number"),
+        field("pull_request.id", "bigint").alias("pull_request_id"),
+        field("pull_request.title").alias("title"),
+        field("pull_request.head.repo.language").alias("head_language"),
+        F.array_size(field("commits", "array<variant>")).alias("listed_commits"),
+    )
+
+
+def payload_schemas(curated: DataFrame) -> DataFrame:
+    """Per event type, the fields that its stored payloads have, as a type."""
+    return curated.groupBy("event_type").agg(F.schema_of_variant_agg("payload").alias("payload_schema"))
+
+
 def kept_events_by_hour(spark: SparkSession, dataset: str) -> DataFrame:
     """Rows per event hour and type, counted from a written curated dataset.
 

@@ -438,6 +438,11 @@ SELECT r AS repository_id, count(DISTINCT a) AS starred,
   (SELECT count(DISTINCT a) FROM f WHERE f.r = s.r) AS forked, (SELECT count(DISTINCT a) FROM c WHERE c.r = s.r) AS contributed
 FROM s GROUP BY r"""
 
+CURATE_WITH_PAYLOAD_SQL = f"""
+SELECT id AS event_id, payload.action AS action, payload.ref AS ref, payload.number AS number, payload.pull_request.id AS pull_request_id,
+  payload.pull_request.title AS title, payload.pull_request.head.repo.language AS head_language, CAST(len(payload.commits) AS INTEGER) AS listed_commits
+FROM raw_events WHERE {KEPT}"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import activity, audit, behaviour, fields, funnel, graph, names, related, text, trips
+from tidewater.operators import activity, audit, behaviour, cores, fields, funnel, graph, names, related, text, trips
 from tidewater.session import pin_utc
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.manifest import archive_span_manifest
@@ -193,6 +193,10 @@ def actor_repo_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(spark, graph.activity_edges(_raw(spark, root)))
 
 
+def collaboration_cores(spark: SparkSession, root: str) -> DataFrame:
+    return cores.collaboration_cores(_raw(spark, root))
+
+
 def bot_actor_detection(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.bot_scores(_raw(spark, root))
 
