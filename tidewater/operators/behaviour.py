@@ -15,8 +15,8 @@ def bot_scores(raw: DataFrame) -> DataFrame:
 
     Signals, each in [0, 1]: a login ending in ``[bot]`` or ``-bot``; a high event rate per active
     hour (saturating at 60 per hour); activity spread over most hours of the day (at least 20 of
-    24); and activity concentrated on few repositories relative to its volume. The score is a
-    weighted mean; ``likely_bot`` marks scores of 0.5 or more. Only aggregates are used, so a
+    24); and activity concentrated on few repositories relative to its volume, which tells the more the
+    more events there are. The score is a weighted mean; ``likely_bot`` marks scores of 0.5 or more. Only aggregates are used, so a
     hot account is reduced inside each task before any shuffle.
     """
     r = with_event_time(raw.where(F.col("actor.id").isNotNull())).select(
@@ -40,7 +40,7 @@ def bot_scores(raw: DataFrame) -> DataFrame:
     rate = F.col("events") / F.greatest(F.col("active_hours"), F.lit(1))
     rate_signal = F.least(rate / F.lit(60.0), F.lit(1.0))
     spread_signal = F.least(F.col("hours_of_day") / F.lit(20.0), F.lit(1.0))
-    focus_signal = F.when(F.col("events") >= 50, 1.0 - F.col("repos") / F.col("events")).otherwise(0.0)
+    focus_signal = F.when(F.col("events") > 0, (F.col("events") - F.col("repos")) / (F.col("events") + F.lit(50))).otherwise(0.0)
     score = (F.lit(0.4) * name_signal + F.lit(0.25) * rate_signal + F.lit(0.2) * spread_signal + F.lit(0.15) * focus_signal)
     return per.select(
         "user_id",

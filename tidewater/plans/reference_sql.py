@@ -443,6 +443,14 @@ SELECT id AS event_id, payload.action AS action, payload.ref AS ref, payload.num
   payload.pull_request.title AS title, payload.pull_request.head.repo.language AS head_language, CAST(len(payload.commits) AS INTEGER) AS listed_commits
 FROM raw_events WHERE {KEPT}"""
 
+STREAM_REVIEW_ALERTS_SQL = f"""
+WITH e AS (SELECT repo.id AS r, payload.pull_request.number AS n, type, payload.action AS action, event_time FROM ({_EV}) e WHERE event_time IS NOT NULL),
+o AS (SELECT r, n, min(event_time) AS opened_at FROM e WHERE type = 'PullRequestEvent' AND action = 'opened' AND r IS NOT NULL AND n IS NOT NULL GROUP BY ALL)
+SELECT r AS repository_id, n AS number, opened_at, opened_at + INTERVAL 24 HOUR AS due_at FROM o
+WHERE opened_at + INTERVAL 24 HOUR <= (SELECT max(archive_hour) + INTERVAL 1 HOUR FROM ({_EV}) a)
+  AND NOT EXISTS (SELECT 1 FROM e WHERE e.r = o.r AND e.n = o.n AND event_time BETWEEN opened_at AND opened_at + INTERVAL 24 HOUR
+                  AND (type = 'PullRequestReviewEvent' OR (type = 'PullRequestEvent' AND action = 'closed')))"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL
