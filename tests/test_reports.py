@@ -55,6 +55,7 @@ JOBS = {
     "related_repos": (reports.related_repos, ref.RELATED_REPOS_SQL),
     "table_names_as_of": (reports.table_names_as_of, ref.TABLE_NAMES_AS_OF_SQL),
     "contributor_funnel": (reports.contributor_funnel, ref.CONTRIBUTOR_FUNNEL_SQL),
+    "pull_request_turnaround": (reports.pull_request_turnaround, ref.PULL_REQUEST_TURNAROUND_SQL),
     "typed_rows": (trips.typed_rows, ref.TYPED_ROWS_SQL),
     "table_scan": (trips.table_scan, ref.TABLE_SCAN_SQL),
     "create_table": (trips.create_table, ref.CREATE_TABLE_SQL),

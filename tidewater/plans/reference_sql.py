@@ -451,6 +451,18 @@ WHERE opened_at + INTERVAL 24 HOUR <= (SELECT max(archive_hour) + INTERVAL 1 HOU
   AND NOT EXISTS (SELECT 1 FROM e WHERE e.r = o.r AND e.n = o.n AND event_time BETWEEN opened_at AND opened_at + INTERVAL 24 HOUR
                   AND (type = 'PullRequestReviewEvent' OR (type = 'PullRequestEvent' AND action = 'closed')))"""
 
+PULL_REQUEST_TURNAROUND_SQL = f"""
+WITH e AS (SELECT repo.id AS r, payload.pull_request.number AS n, type, payload.action AS action, event_time AS seen FROM ({_EV}) e
+           WHERE event_time IS NOT NULL AND repo.id IS NOT NULL AND payload.pull_request.number IS NOT NULL),
+o AS (SELECT r, n, min(seen) AS opened_at FROM e WHERE type = 'PullRequestEvent' AND action = 'opened' GROUP BY ALL),
+t AS (SELECT r, n, opened_at,
+  (SELECT min(seen) FROM e WHERE e.r = o.r AND e.n = o.n AND seen >= opened_at AND type = 'PullRequestReviewEvent') AS first_review_at,
+  (SELECT max(seen) FROM e WHERE e.r = o.r AND e.n = o.n AND seen >= opened_at AND type = 'PullRequestEvent' AND action = 'closed') AS c,
+  (SELECT max(seen) FROM e WHERE e.r = o.r AND e.n = o.n AND type = 'PullRequestEvent' AND action = 'reopened') AS again FROM o),
+u AS (SELECT *, CASE WHEN again IS NULL OR again <= c THEN c END AS closed_at FROM t)
+SELECT r AS repository_id, n AS number, opened_at, first_review_at, closed_at,
+  date_diff('second', opened_at, first_review_at) AS review_seconds, date_diff('second', opened_at, closed_at) AS close_seconds FROM u"""
+
 # Queries whose SQL is the curated record itself.
 COMPACT_PARTITIONS_SQL = CURATE_TO_PARQUET_SQL
 STREAM_CURATE_APPEND_SQL = CURATE_TO_PARQUET_SQL

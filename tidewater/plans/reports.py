@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import activity, audit, behaviour, cores, fields, funnel, graph, names, related, text, trips
+from tidewater.operators import activity, audit, behaviour, bursts, commit_words, cores, fields, funnel, graph, names, pull_requests, related, text, trips
 from tidewater.session import pin_utc
 from tidewater.sinks.tables import replace_table
 from tidewater.sources.manifest import archive_span_manifest
@@ -205,6 +205,18 @@ def hourly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.hourly_volume_forecast(_raw(spark, root))
 
 
+def repo_activity_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.activity_bursts(_raw(spark, root))
+
+
+def pull_request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return pull_requests.pull_request_turnaround(_raw(spark, root))
+
+
+def commit_words_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return commit_words.commit_words_hourly(_raw(spark, root))
+
+
 def hourly_manifest(spark: SparkSession, root: str, base_uri: str = "https://data.gharchive.org") -> DataFrame:
     """Hourly manifest over the span the raw archive's paths cover."""
     return archive_span_manifest(_raw(spark, root), base_uri)
