@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints.
 
 Fingerprints are compared through an inverted index over their eight positional bytes. Two that
-differ in few bits must agree in most bytes; the index lists fingerprints by the bytes they must
-share, and pairs on a common list are verified bit by bit. Groups are the connected components of the links that remain.
+differ in few bits must agree in most bytes: pairs on a common list are counted by the bytes they
+share, and those that reach the guaranteed number are verified bit by bit. Groups are the connected
+components of the links that remain.
 """
 
 from __future__ import annotations
@@ -46,21 +47,29 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
     return run(text)
 
 
+def _masks(runs: list[list[int]]) -> list[Column]:
+    """For each list of byte positions, the signed long that keeps these bytes of a fingerprint."""
+    return [F.lit(int(np.array([sum(0xFF << 8 * p for p in run)], np.uint64).view(np.int64)[0])) for run in runs]
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that differ in at most ``max_bits`` bits, a below b.
+    """Pairs (a, b) of distinct fingerprints that differ in at most ``max_bits`` (0 to 7) bits, a below b.
 
-    ``max_bits`` differing bits leave at least ``8 - max_bits`` bytes equal, so each fingerprint goes
-    onto one list per choice of that many positions, keyed by its bytes there. The other bytes bound a
-    list's length (65,536 for two bits), whatever the corpus holds.
+    The eight positional bytes form ``max_bits + 2`` runs, of which differing bits leave two equal, so each
+    fingerprint goes onto one list per two runs, keyed by its bytes there. For each pair on a list the equal
+    bytes are tallied. Pairs with the ``8 - max_bits`` that are guaranteed are then compared bit by bit.
     """
-    least = BYTES - max_bits
-    masks = [sum(0xFF << 8 * p for p in kept) for kept in combinations(range(BYTES), least)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    lists = prints.select(F.col("print"), F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "shared"))
+    if not 0 <= max_bits < BYTES:
+        raise ValueError(f"max_bits must lie between 0 and {BYTES - 1}")
+    runs = [r.tolist() for r in np.array_split(np.arange(BYTES), min(BYTES, max_bits + 2))]
+    keys = [sum(kept, []) for kept in combinations(runs, len(runs) - max_bits)]
+    lists = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(m) for m in _masks(keys)])).alias("positions", "shared"))
     a, b = lists.alias("a"), lists.alias("b")
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
+    equal_bytes = sum((F.when(differing.bitwiseAND(m) == 0, 1).otherwise(0) for m in _masks([[p] for p in range(BYTES)])), F.lit(0))
     on = (F.col("a.positions") == F.col("b.positions")) & (F.col("a.shared") == F.col("b.shared")) & (F.col("a.print") < F.col("b.print"))
-    return a.join(b, on & (F.bit_count(differing) <= max_bits)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
+    near = a.join(b, on & (equal_bytes >= BYTES - max_bits) & (F.bit_count(differing) <= max_bits))
+    return near.select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
