@@ -8,6 +8,7 @@ its prototype, and a text belongs to the language whose prototype points most ne
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,23 +89,44 @@ def _blocks(texts: list[bytes], rows: int = 64, size: int = 1 << 20):
         yield block
 
 
-def prototypes(docs: DataFrame, most: int = 300) -> tuple[list[str], np.ndarray]:
-    """Languages and their unit prototypes, from at most ``most`` documents of each ``lang``. Null languages are ignored.
+def _sample(docs: DataFrame, most: int) -> DataFrame:
+    """(doc_id, lang): of each language the ``most`` ids with the smallest hashes.
 
-    The documents with the smallest hashed ids are taken; each counts with the same weight.
+    Only ids are ranked, first within 64 parts of each language, so that no task sorts all ids of a common one.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    taken = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    ids = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("order")).distinct()
+    for group in (["lang", F.pmod("order", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "doc_id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    return ids.select("doc_id", "lang")
 
-    def bundle(rows: pa.Table) -> pa.Table:
-        total = np.zeros(WIDTH)
-        for block in _blocks(utf8(rows["text"].combine_chunks())):
-            vectors = text_vectors(block)
-            total += (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).sum(0)
-        return pa.table({"lang": rows["lang"][:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
-    found = sorted(taken.groupBy("lang").applyInArrow(bundle, "lang string, vector array<double>").collect())
-    vectors = np.array([r.vector for r in found]).reshape(-1, WIDTH)
+def prototypes(docs: DataFrame, most: int = 300) -> tuple[list[str], np.ndarray]:
+    """Languages and their unit prototypes, from at most ``most`` documents of each ``lang``.
+
+    Rows with a null language, text or ``doc_id`` are ignored. Each text counts with the same weight. Tasks add up the
+    texts they read and only sums travel; they are whole numbers, so the result does not depend on their order.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            langs = iter(batch.column(0).to_pylist())
+            for block in _blocks(utf8(batch.column(1))):
+                vectors = text_vectors(block).astype(float)
+                units = np.rint(vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9) * 2**30).astype(np.int64)
+                for unit in units:
+                    lang = next(langs)
+                    totals[lang] = totals.get(lang, 0) + unit
+        columns = [pa.array(list(totals), pa.string()), pa.array([t.tolist() for t in totals.values()], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "vector"])
+
+    # At most ``most`` ids a language.
+    taken = docs.select("doc_id", "lang", "text").where("text IS NOT NULL").join(F.broadcast(_sample(docs, most)), ["doc_id", "lang"])
+    parts = taken.select("lang", "text").mapInArrow(bundle, "lang string, vector array<bigint>")
+    sums = parts.select("lang", F.posexplode("vector").alias("place", "x")).groupBy("lang", "place").agg(F.sum("x").alias("x"))
+    found = sorted(sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "x"))).alias("vector")).select("lang", "vector.x").collect())
+    vectors = np.array([r.x for r in found], float).reshape(-1, WIDTH)
     return [r.lang for r in found], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
