@@ -79,11 +79,13 @@ def test_deletion_from_many_layers_loses_no_other_key(seed):
     assert len(known.layers) > 3 and known.contains(keys[1::2]).all() and known.contains(keys[::2]).mean() < 0.01
 
 
-def test_repeated_lines_go_and_deletion_restores(spark, docs, scratch):
+def test_repeated_lines_go_and_deletion_restores(spark, docs, scratch, monkeypatch):
     index = line_dedup.LineIndex(spark, scratch, shards=3)
     index.insert(docs)
     cleaned = {(r.doc_id, r.words): r for r in index.clean(docs).collect()}
     assert index.clean(docs).count() == len(ROWS)
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 1)
+    assert {(r.doc_id, r.words): r for r in index.clean(docs).collect()} == cleaned
     assert cleaned[1, "x"].text == "own words of the first text\r\n" and cleaned[2, None].text == "something else entirely"
     assert cleaned[3, "y"].text == ROWS[2][1] and cleaned[4, "z"].line_counts == (1, 0)
     index.delete(docs.where("doc_id = 3"))
@@ -103,6 +105,20 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert got == {(d, format(p, "016x")): first[group[p]] for d, p in prints}
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 6, 7])
+def test_close_fingerprints_are_all_found(spark, max_bits):
+    rng = np.random.default_rng(max_bits)
+    prints = {0, -1}
+    for start in rng.integers(-(1 << 63), 1 << 63, 12).tolist():
+        for _ in range(12):
+            flips = sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False))
+            prints.add(int(np.array([(start % (1 << 64)) ^ flips], np.uint64).view(np.int64)[0]))
+    found = simhash.close_pairs(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits)
+    expected = {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits}
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+
+
 def test_phrases_and_near_matches(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, "short"), (3, None), (4, ""), (5, PASSAGE.replace("eta theta", "eta extra theta"))], "item_id long, text string")
     found = {(r.doc_id, r.n_words): r for r in phrases.contamination(spark, docs, items).collect()}
@@ -209,6 +225,15 @@ def test_language(spark):
     assert {r.doc_id: r.language.lang for r in language.identify(asked, learn).collect()} == {1: "aa", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_language_samples_the_smallest_hashes(spark):
+    """More documents than are sampled, one language far ahead, ids repeated in two languages."""
+    rows = [(i, "text", "aa") for i in range(3000)] + [(i, "text", "bb") for i in range(40)] + [(5, "text", "aa"), (None, "text", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    order = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    got = [tuple(r) for r in language._sample(docs, 25).collect()]
+    assert sorted(got) == sorted((i, k) for k, n in (("aa", 3000), ("bb", 40)) for i in sorted(range(n), key=order.get)[:25])
+
+
 def test_symbols_are_no_letters(spark):
     learn = spark.createDataFrame([(1, "the thing that they thought through", "aa")], "doc_id long, text string, lang string")
     asked = spark.createDataFrame([(1, "😀🎉 🚀"), (2, "𐐀𐐁𐐂")], "doc_id long, text string")

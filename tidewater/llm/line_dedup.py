@@ -15,7 +15,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.cuckoo import CuckooFilter
@@ -23,6 +23,9 @@ from tidewater.llm.text import SPACES, utf8
 from tidewater.session import checkpoint_root, scratch_path, ship_package
 from tidewater.sources.lake import load
 
+#: Line keys that one task compares with a filter.
+SHARD_LINES = 100_000
+
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """128-bit key of a line without outer white space and with A-Z lowered; None if shorter than ``min_chars``."""
@@ -37,16 +40,17 @@ class LineIndex:
 
     A line of at least ``min_chars`` characters that at least ``min_docs`` documents hold is repeated.
     ``shards`` is the number of cuckoo filters; a shard holds the repeated lines whose keys fall to
-    it, so size it for some hundred thousand of them each. Documents are told apart by ``doc_id``;
+    it. By default there is one per ``SHARD_LINES`` lines of the first documents inserted; give a number
+    if far more are to follow. Documents are told apart by ``doc_id``;
     rows with the same id, or with a null id, count as one document each time they are inserted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, min_chars: int = 20, shards: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, min_chars: int = 20, shards: int | None = None):
         checkpoint_root(spark)
         ship_package(spark)
         self.spark, self.folder, self.min_docs, self.min_chars, self.shards = spark, folder.rstrip("/"), min_docs, min_chars, shards
         self.batches: list[str] = []
-        self.filters = spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(CuckooFilter().to_bytes()).alias("filter"))
+        self.filters: DataFrame | None = None
 
     def insert(self, docs: DataFrame) -> None:
         """Add the documents' lines."""
@@ -63,7 +67,7 @@ class LineIndex:
         come back as empty text. All rows and all other columns are kept.
         """
         held = self._lines(docs).checkpoint()
-        maybe = self._ask(held.select("shard", "key").distinct())
+        maybe = self._ask(held.select("key").distinct(), held.count())
         # Written and read again, so that the join below may split a line that very many documents hold.
         found = f"{self.folder}/repeated/{uuid.uuid4().hex}"
         self._documents(maybe, self.batches).where(F.col("documents") >= self.min_docs).write.parquet(found)
@@ -96,7 +100,7 @@ class LineIndex:
         )
 
     def _lines(self, docs: DataFrame) -> DataFrame:
-        """The distinct line keys of each row: (doc_id, key, shard)."""
+        """The distinct line keys of each row: (doc_id, key)."""
         min_chars = self.min_chars
 
         @F.arrow_udf("array<binary>")
@@ -104,7 +108,10 @@ class LineIndex:
             found = [{line_key(x, min_chars) for x in t.split(b"\n")} - {None} for t in utf8(texts)]
             return pa.array([sorted(x) for x in found], pa.list_(pa.binary()))
 
-        return docs.select("doc_id", F.explode(keys("text")).alias("key")).withColumn("shard", F.pmod(F.hash("key"), F.lit(self.shards)))
+        return docs.select("doc_id", F.explode(keys("text")).alias("key"))
+
+    def _shard(self) -> Column:
+        return F.pmod(F.hash("key"), F.lit(self.shards)).alias("shard")
 
     def _references(self, batches: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.folder}/references/{b}" for b in batches])
@@ -121,27 +128,36 @@ class LineIndex:
         per_document = references.groupBy("key", "doc_id").agg(F.sum("refs").alias("refs"))
         return per_document.where("refs > 0").groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_doc"))
 
-    def _ask(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct ``keys`` that the filters may hold."""
+    def _ask(self, keys: DataFrame, lines: int) -> DataFrame:
+        """Those of the distinct ``keys``, at most ``lines``, that the filters may hold.
+
+        Where a shard has many keys, they meet copies of its filter in several slices.
+        """
+        slices = lines // (self.shards * SHARD_LINES) + 1
 
         def ask(filters: pa.Table, keys: pa.Table) -> pa.Table:
             known = CuckooFilter.from_bytes(filters["filter"][0].as_py())
             return keys.select(["key"]).filter(pa.array(known.contains(_numbers(keys["key"]))))
 
-        return self.filters.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(ask, "key binary")
+        copies = self.filters.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+        dealt = keys.select("key", self._shard(), F.pmod(F.xxhash64("key"), F.lit(slices)).alias("slice"))
+        return copies.groupBy("shard", "slice").cogroup(dealt.groupBy("shard", "slice")).applyInArrow(ask, "key binary")
 
     def _apply(self, docs: DataFrame, refs: int) -> None:
         """Write the documents' references, then bring the filters up to date and publish both."""
         batch = uuid.uuid4().hex
         self._lines(docs).withColumn("refs", F.lit(refs)).write.parquet(f"{self.folder}/references/{batch}")
         after = [*self.batches, batch]
-        keys = self._references([batch]).select("shard", "key").distinct()
+        if self.filters is None:
+            self.shards = self.shards or self._references([batch]).count() // SHARD_LINES + 1
+            self.filters = self.spark.range(self.shards).select(F.col("id").cast("int").alias("shard"), F.lit(CuckooFilter().to_bytes()).alias("filter"))
+        keys = self._references([batch]).select("key").distinct()
         now = self._documents(keys if self.batches else None, after).where(F.col("documents") >= self.min_docs).select("key", F.lit(1).alias("now"))
         changes = keys.join(now, "key", "left").withColumn("was", F.lit(0))
         if self.batches:
             was = self._documents(keys, self.batches).where(F.col("documents") >= self.min_docs).select("key", F.lit(1).alias("was"))
             changes = keys.join(now, "key", "left").join(was, "key", "left")
-        changes = changes.select("shard", "key", (F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("change")).where("change != 0")
+        changes = changes.select(self._shard(), "key", (F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("change")).where("change != 0")
 
         def update(filters: pa.Table, changes: pa.Table) -> pa.Table:
             known = CuckooFilter.from_bytes(filters["filter"][0].as_py())
