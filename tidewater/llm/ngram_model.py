@@ -30,30 +30,80 @@ NEXT_BITS = 24
 DISCOUNT, PRIOR = 0.75, 20.0
 
 
+#: For each byte, the places of its one bits in order.
+_ONES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable")
+
+
 class EliasFano:
-    """A sorted sequence of numbers: the low bits packed apart, the high ones as a unary bitmap. Views one flat buffer."""
+    """A sorted sequence of numbers: the low bytes packed apart, the high parts as a unary bitmap with a count every 64 bits.
+
+    Views one flat buffer, which may be a mapped file, and is searched as it is stored: only the places asked for are read.
+    """
 
     def __init__(self, data: np.ndarray):
-        self.n, self.low_bits, size = (int(x) for x in data[:24].view(np.uint64))
-        self.low = data[24 : 24 + size]
-        self.ones = np.flatnonzero(np.unpackbits(data[24 + size :], bitorder="little"))[: self.n]
+        self.n, self.width, words = (int(x) for x in data[:24].view(np.uint64))
+        parts = np.split(data[24:], np.cumsum([self.n * self.width, 8 * words]))
+        self.low, self.bitmap = parts[0].reshape(self.n, self.width), parts[1].reshape(words, 8)
+        #: One bits before each word of the bitmap.
+        self.ones = parts[2].view("<u4")
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
         values, n = values.astype(np.uint64), len(values)
         # The nearest whole byte: the bitmap then has at most 17 bits a value.
-        low_bits = (int(values[-1] // np.uint64(n)).bit_length() + 3) // 8 * 8 if n else 0
-        low = values[:, None].view(np.uint8).reshape(n, 8)[:, : low_bits // 8].tobytes()
-        high = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
-        bits = np.zeros(int(high[-1]) + 1 if n else 0, np.uint8)
+        width = (int(values[-1] // np.uint64(n)).bit_length() + 3) // 8 if n else 0
+        low = values[:, None].view(np.uint8).reshape(n, 8)[:, :width].tobytes()
+        high = (values >> np.uint64(8 * width)).astype(np.int64) + np.arange(n)
+        # A zero follows the last number.
+        words = (int(high[-1]) + 2 + 63) // 64 if n else 0
+        bits = np.zeros(64 * words, np.uint8)
         bits[high] = 1
-        return np.array([n, low_bits, len(low)], np.uint64).tobytes() + low + np.packbits(bits, bitorder="little").tobytes()
-
-    def values(self) -> np.ndarray:
-        width = self.low_bits // 8
-        full = np.zeros((self.n, 8), np.uint8)
-        full[:, :width] = self.low.reshape(self.n, width)
-        return full.view(np.uint64)[:, 0] + ((self.ones - np.arange(self.n)).astype(np.uint64) << np.uint64(self.low_bits))
+        ones = np.cumsum(bits.reshape(words, 64).sum(1, dtype=np.int64)) - bits.reshape(words, 64).sum(1, dtype=np.int64)
+        return np.array([n, width, words], np.uint64).tobytes() + low + np.packbits(bits, bitorder="little").tobytes() + ones.astype("<u4").tobytes()
+
+    def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """Where the bitmap has its ``k``-th (from 0) one or zero."""
+        before = self.ones if bit else np.arange(0, 64 * len(self.ones), 64, dtype=np.uint32) - self.ones
+        word = np.searchsorted(before, k.astype(np.uint32), side="right") - 1
+        data = self.bitmap[word] if bit else ~self.bitmap[word]
+        k = k - before[word]
+        seen = np.cumsum(np.bitwise_count(data), axis=1, dtype=np.uint8)
+        byte = (seen <= k[:, None]).sum(1)
+        rows = np.arange(len(k))
+        k = k - np.where(byte > 0, seen[rows, byte - 1], 0)
+        return 64 * word + 8 * byte + _ONES[data[rows, byte], k]
+
+    def _low(self, places: np.ndarray) -> np.ndarray:
+        full = np.zeros((len(places), 8), np.uint8)
+        full[:, : self.width] = self.low[places]
+        return full.view(np.uint64)[:, 0]
+
+    def get(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at these places."""
+        return ((self._select(places, 1) - places).astype(np.uint64) << np.uint64(8 * self.width)) | self._low(places)
+
+    def find(self, values: np.ndarray, begin: np.ndarray | int = 0, end: np.ndarray | int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For each value its first place from ``begin`` to before ``end``, and whether it is there."""
+        most = 64 * len(self.ones) - int(self.ones[-1]) - int(np.bitwise_count(self.bitmap[-1]).sum()) - 1
+        high = values >> np.uint64(8 * self.width)
+        inside = high <= np.uint64(most)
+        high = np.minimum(high, np.uint64(most)).astype(np.int64)
+        # Numbers with these high parts lie between two zeros of the bitmap.
+        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
+        last = np.minimum(self._select(high, 0) - high, self.n if end is None else end)
+        low, stop = np.maximum(first, begin), np.maximum(last, 0)
+        wanted = values & np.uint64((1 << 8 * self.width) - 1)
+        up = stop.copy()
+        open_ = np.flatnonzero(low < up)
+        while len(open_):
+            middle = (low[open_] + up[open_]) // 2
+            less = self._low(middle) < wanted[open_]
+            low[open_[less]] = middle[less] + 1
+            up[open_[~less]] = middle[~less]
+            open_ = open_[low[open_] < up[open_]]
+        found = inside & (low < stop)
+        found[found] = self._low(low[found]) == wanted[found]
+        return low, found
 
 
 def quantise(x: np.ndarray) -> np.ndarray:
@@ -78,7 +128,7 @@ class Trie:
         for size in sizes:
             parts.append(data[at : at + int(size)])
             at += int(size)
-        self.contexts, self.first, self.next = (EliasFano(p).values() for p in parts[:3])
+        self.contexts, self.first, self.next = (EliasFano(p) for p in parts[:3])
         self.seen, self.backoff, self.probability = (p.view("<u2") for p in parts[3:])
 
     @staticmethod
@@ -98,16 +148,15 @@ class Trie:
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """For each key a row of codes: the context's count, its back-off weight, and the successor's discounted probability."""
         found = np.zeros((len(keys), 3), "<u2")
-        if not len(self.contexts):
+        if not self.contexts.n:
             return found
-        context = keys >> np.uint64(NEXT_BITS)
-        rank = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        known = self.contexts[rank] == context
-        found[known, 0], found[known, 1] = self.seen[rank[known]], self.backoff[rank[known]]
-        wanted = (keys & np.uint64((1 << NEXT_BITS) - 1)) + (rank.astype(np.uint64) << np.uint64(NEXT_BITS))
-        place = np.minimum(np.searchsorted(self.next, wanted), len(self.next) - 1)
-        hit = known & (self.next[place] == wanted) & (place < self.first[rank + 1])
-        found[hit, 2] = self.probability[place[hit]]
+        rank, is_known = self.contexts.find(keys >> np.uint64(NEXT_BITS))
+        known, rank = np.flatnonzero(is_known), rank[is_known]
+        found[known, 0], found[known, 1] = self.seen[rank], self.backoff[rank]
+        wanted = (keys[known] & np.uint64((1 << NEXT_BITS) - 1)) + (rank.astype(np.uint64) << np.uint64(NEXT_BITS))
+        begin, end = self.first.get(rank).astype(np.int64), self.first.get(rank + 1).astype(np.int64)
+        place, hit = self.next.find(wanted, begin, end)
+        found[known[hit], 2] = self.probability[place[hit]]
         return found
 
 
