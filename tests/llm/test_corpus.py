@@ -197,6 +197,15 @@ def test_mentions_are_no_addresses(spark):
     assert {i: [found[i].text[a:b] for a, b in found[i].personal.more_email] for i in range(1000, 1005)} == {1000: [spelled], 1001: [], 1002: [], 1003: [], 1004: []}
 
 
+def test_span_examples_come_from_every_text(spark):
+    """Also from the last of many texts and from all addresses of one. All numbers and addresses are made up."""
+    many = spark.range(21_000).selectExpr("id AS doc_id", "'paid with 4111111111111111 today' AS text")
+    assert [(r.kind, r.label, r.n) for r in personal_data.span_examples(many).groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()] == [("card", 1.0, 21_000)]
+    text = ", ".join(f"write to jane{i}@garden.example.org" for i in range(9))
+    right = personal_data.span_examples(spark.createDataFrame([(1, text)], "doc_id long, text string")).where("label = 1").agg(F.sum("n")).first()[0]
+    assert right >= 9 * len(personal_data.SPELLED)
+
+
 def test_host_list_at_fetch_time(spark):
     changes = spark.createDataFrame(
         [("Bad.example.org.", "spam", True, 10), ("bad.example.org", "spam", True, 15), ("bad.example.org", "spam", False, 20), ("bad.example.org", "spam", True, 30), (None, None, True, 1)],

@@ -16,7 +16,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import bounded_sample
 from tidewater.session import checkpoint_root
 from tidewater.sources.lake import load
 
@@ -136,7 +135,7 @@ def overlapping(spans: Column, x: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
 
 
-def email_examples(text: Column, each: int = 5, reach: int = 5000) -> Column:
+def email_examples(text: Column) -> Column:
     """Candidates with a ``label``, made from a text that holds e-mail addresses.
 
     Every strict address is valid, and none is spelled out, so they cannot show where to stop. Right examples
@@ -158,8 +157,8 @@ def email_examples(text: Column, each: int = 5, reach: int = 5000) -> Column:
         written = [F.regexp_replace(words, r"^(\w+ \w+ \w+) (\w+) (\w+)", f"$1{at}$2{dot}$3") for at, dot in ORDINARY]
         return F.flatten(F.array(*[judged(w, F.lit(0), F.length(w), 0.0) for w in written]))
 
-    addresses = F.slice(strict_spans(text, "email"), 1, each)
-    plain = F.slice(F.regexp_extract_all(F.substring(text, 1, reach), F.lit(r"\b([A-Za-z]+(?: [A-Za-z]{2,}){7})\b"), F.lit(1)), 1, each)
+    addresses = strict_spans(text, "email")
+    plain = F.regexp_extract_all(text, F.lit(r"\b([A-Za-z]+(?: [A-Za-z]{2,}){7})\b"), F.lit(1))
     return F.when(F.size(addresses) > 0, F.concat(F.flatten(F.transform(addresses, respelled)), F.flatten(F.transform(plain, misread))))
 
 
@@ -191,35 +190,39 @@ class SpanModel:
         return F.transform(best, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
 
 
-def learn_spans(docs: DataFrame, most: int = 20_000, precision: float = 0.98) -> SpanModel:
-    """Fit the trees on the candidates of at most ``most`` documents.
-
-    Where a strict pattern also matches, the kind's check labels the candidate by its own characters. The
-    strict match may be longer and fail, as two card numbers side by side do, while each of them is right.
-    For e-mail addresses, which have no such check, ``email_examples`` are used. The trees learn from that
-    how true spans look and are then asked about candidates that no valid strict span covers. On a fifth of
-    the candidates, kept from the trees, each kind's threshold is the lowest score whose candidates are right
-    with ``precision``. Without right and wrong examples nothing is added.
-    """
-    known = F.broadcast(bounded_sample(docs.where("doc_id IS NOT NULL").select("doc_id").distinct(), "doc_id", most))
+def span_examples(docs: DataFrame) -> DataFrame:
+    """Labelled candidates of all documents: ``kind``, ``FEATURES``, ``label``, whether ``held`` from the trees, and how many are alike (``n``)."""
     text = F.col("text")
-    sampled = docs.select("doc_id", "text").join(known, "doc_id").checkpoint()
-    labelled = [sampled.select("doc_id", F.explode(email_examples(text)).alias("x")).select("doc_id", F.lit("email").alias("kind"), "x.*")]
+    labelled = [docs.select("doc_id", F.explode(email_examples(text)).alias("x")).select("doc_id", F.lit("email").alias("kind"), "x.*")]
     for kind in KINDS[1:]:
         matched = spans(text, kind, STRICT, STRICT_NEEDS, check=False)
-        rows = sampled.select("doc_id", matched.alias("matched"), F.explode(candidates(text, kind)).alias("x"))
+        rows = docs.select("doc_id", matched.alias("matched"), F.explode(candidates(text, kind)).alias("x"))
         labelled.append(rows.where(overlapping(F.col("matched"), F.col("x"))).select("doc_id", F.lit(kind).alias("kind"), *[f"x.{f}" for f in FEATURES], valid(kind, F.col("x.found")).cast("double").alias("label")))
     examples = labelled[0]
     for more in labelled[1:]:
         examples = examples.unionByName(more)
-    examples = examples.checkpoint().coalesce(4)
-    if examples.select("label").distinct().count() < 2:
-        return SpanModel([], {})
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    return examples.groupBy("kind", *FEATURES, "label", held.alias("held")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def learn_spans(docs: DataFrame, precision: float = 0.98) -> SpanModel:
+    """Fit the trees on the candidates of all documents.
+
+    Where a strict pattern also matches, the kind's check labels the candidate by its own characters. The
+    strict match may be longer and fail, as two card numbers side by side do, while each of them is right.
+    For e-mail addresses, which have no such check, ``email_examples`` are used. The trees learn from that
+    how true spans look and are then asked about candidates that no valid strict span covers. On a fifth of
+    the documents, kept from the trees, each kind's threshold is the lowest score whose candidates are right
+    with ``precision``. Candidates that are alike are one row with a weight. Without right and wrong examples
+    nothing is added.
+    """
+    examples = span_examples(docs).checkpoint()
+    if examples.where("NOT held").select("label").distinct().count() < 2:
+        return SpanModel([], {})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=5).fit(assembler.transform(examples.where(~held)).select("features", "label"))
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=5, weightCol="n").fit(assembler.transform(examples.where("NOT held")).select("features", "label", "n"))
     model = SpanModel([(float(w), t._java_obj.rootNode()) for w, t in zip(trees.treeWeights, trees.trees)], {})
-    judged = examples.where(held).select("kind", "label", F.round(model.score(F.struct(*FEATURES)), 3).alias("score")).groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("label").alias("all")).collect()
+    judged = examples.where("held").select("kind", "label", "n", F.round(model.score(F.struct(*FEATURES)), 3).alias("score")).groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).collect()
     for kind in KINDS:
         right = total = 0.0
         for row in sorted((r for r in judged if r.kind == kind), key=lambda r: -r.score):
