@@ -29,6 +29,15 @@ def test_pruned_pairs_never_matter(spark, seed):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_pairs_are_counted_where_the_lists_are(spark):
+    """An account with 3,000 stars stands for millions of pairs: none of them is a row of the plan."""
+    links = spark.range(3000).selectExpr("id AS repository_id", "1L AS user_id").union(spark.range(3000).selectExpr("id AS repository_id", "2 + id % 1500 AS user_id"))
+    found = related_repositories(links)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "Join" not in plan.split("FlatMapGroupsInPandas")[0]
+    assert [tuple(r)[1:4] for r in found.where("repository_id = 7").orderBy("rank").collect()] == [(1, 1507, 2), *[(i + 2, i, 1) for i in range(7)], (9, 8, 1), (10, 9, 1)]
+
+
 def event(kind, repo, user, time, name=None, action=None):
     return (kind, f"2024-01-{time}Z", (repo, name), (user,), (action,))
 
