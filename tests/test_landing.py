@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import json
 import os
+import uuid
 
 import pytest
 from pyarrow import fs as pafs
 
+from tidewater.plans.landing import land_and_curate_days
+from tidewater.session import checkpoint_root
 from tidewater.sources.landing import filesystem_for, land_archives, object_store_options
 from tidewater.sources.manifest import hourly_manifest
 
@@ -49,6 +54,25 @@ def test_land_copies_bytes_and_reports_missing(spark, tmp_path):
     assert leftovers == []
 
 
+def test_curating_landed_hours_keeps_no_copy_of_the_rows(spark, tmp_path):
+    """Made-up events: the counts per file are right, and the checkpoint folder holds them alone."""
+    hour = tmp_path / "mirror/year=2024/month=01/day=02/hour=3"
+    hour.mkdir(parents=True)
+    lines = [json.dumps({"id": str(i), "type": "PushEvent" if i % 4 else "IssuesEvent", "created_at": "2024-01-02T03:00:00Z", "repo": {"id": i, "name": f"owner{i}/repository{i}"}}) for i in range(20_000)]
+    (hour / "2024-01-02-3.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+
+    def stored():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    before, table = stored(), f"testdb.landed_{uuid.uuid4().hex[:8]}"
+    day = dt.date(2024, 1, 2)
+    report = land_and_curate_days(spark, day, day, str(tmp_path / "mirror"), str(tmp_path / "zone"), table, str(tmp_path / "status"))
+    assert {(r.hour_start.hour, r.kept_rows) for r in report.where("status = 'landed'").collect()} == {(3, 15_000)}
+    assert report.where("status = 'missing' AND kept_rows = 0").count() == 23 and spark.table(table).count() == 15_000
+    assert stored() - before < 100_000
+
+
 def test_object_store_settings_reach_the_client(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     # Made-up settings; nothing is contacted.

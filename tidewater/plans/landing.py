@@ -6,16 +6,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.operators.curate import curate_events
-from tidewater.plans.curation import ensure_event_table
-from tidewater.schemas import CURATED_COLUMNS
+from tidewater.operators.curate import kept
+from tidewater.plans.curation import curate_to_table
 from tidewater.session import pin_utc
-from tidewater.sinks.tables import overwrite_partitions, stage
+from tidewater.sinks.tables import stage
 from tidewater.sources.events import read_events
 from tidewater.sources.landing import land_archives
 from tidewater.sources.manifest import hourly_manifest
 
+#: The one field that tells which rows are kept.
+TYPES_ONLY = T.StructType([T.StructField("type", T.StringType())])
+
 
 def land_and_curate_days(
     spark: SparkSession,
@@ -38,13 +41,11 @@ def land_and_curate_days(
     status = land_archives(spark, manifest, raw_root, status_path, failed_status="missing")
     landed = [f"{raw_root.rstrip('/')}/{r[0]}" for r in status.where(F.col("status") == "landed").select("raw_path").collect()]
     if landed:
-        # Parsed once: both the table and the counts come from the staged rows.
-        raw = read_events(spark, landed, with_source=True)
-        rows = stage(spark, curate_events(raw, string_ids=True, extra={"source_file": "source_file"}))
-        ensure_event_table(spark, table)
-        overwrite_partitions(spark, rows.select(*CURATED_COLUMNS), table, merge_schema=True)
+        curate_to_table(spark, landed, table)
+        # Reading the types again takes less than keeping a copy of all rows for the counts.
+        rows = read_events(spark, landed, schema=TYPES_ONLY, with_source=True).where(kept())
         raw_path = F.regexp_extract("source_file", r"(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+/[^/]+)$", 1)
-        per_file = rows.groupBy(raw_path.alias("raw_path")).agg(F.count(F.lit(1)).alias("kept_rows"))
+        per_file = stage(spark, rows.groupBy(raw_path.alias("raw_path")).agg(F.count(F.lit(1)).alias("kept_rows")))
     else:
         per_file = spark.createDataFrame([], "raw_path string, kept_rows bigint")
     return status.join(per_file, "raw_path", "left").select(
