@@ -194,3 +194,19 @@ def test_curating_a_union_equals_the_union_of_curated_parts(spark, data_dir, see
     assert rows_of(whole) == rows_of(curation.curate_events(raw))
     left.unpersist()
     right.unpersist()
+
+
+def test_neighbouring_loads_end_as_one_by_one(spark, scratch):
+    """Made-up files with late rows and rows without a time: each partition holds the rows of the last file that touched it."""
+    files, last = [], {}
+    for i in range(5):
+        rows = [(f"{i}-{hour}", hour) for hour in (i, i - 2, None) if hour is None or hour >= 0]
+        lines = [json.dumps({"id": name, "type": "PushEvent", "created_at": None if hour is None else f"2024-01-02T{hour:02d}:00:00Z"}) for name, hour in rows]
+        files.append(f"{scratch}/{i}.json")
+        with open(files[-1], "w") as out:
+            out.write("\n".join(lines))
+        last |= {hour: name for name, hour in rows}
+    table = f"testdb.events_{uuid.uuid4().hex[:8]}"
+    assert curation.load_files_in_order(spark, files, table, f"{scratch}/log", stop_after=4, at_once=3) == 4
+    assert curation.load_files_in_order(spark, files, table, f"{scratch}/log", at_once=3) == 1
+    assert {r.hour: r.event_id for r in spark.table(table).collect()} == last and spark.table(table).count() == len(last)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import types as T
 from tidewater.functions.time import parse_event_time
 from tidewater.operators.curate import curate_events, kept
 from tidewater.schemas import CURATED_COLUMNS, CURATION_READ_SCHEMA, PARTITION_KEYS, curated_schema
-from tidewater.session import hadoop_fs, pin_utc
+from tidewater.session import conf_override, hadoop_fs, pin_utc
 from tidewater.sinks.parquet import append_parquet
-from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns
+from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns, partition_key, partitions_of
 from tidewater.sources.events import read_events
 
 # Properties of the curated catalog table: Parquet data files, and acceptance of incoming
@@ -178,14 +179,17 @@ def load_files_in_order(
     table: str,
     log_dir: str,
     stop_after: int | None = None,
+    at_once: int = 16,
 ) -> int:
-    """Load archive files into the table one at a time, in the given (hour) order, resumably.
-
-    Each file is one load: curate it and replace the partitions it touches. After a load commits,
-    an empty marker named for the file is created in ``log_dir``. A restart skips files with a
-    marker and resumes at the first unfinished one; a load interrupted before its marker is simply
-    redone, which is safe because partition overwrite is idempotent. ``stop_after`` ends the run
-    after that many loads (to pause a backfill). Returns the number of files loaded in this run.
+    """Load archive files into the table in the given (hour) order, resumably.
+
+    Each file is one load: curate it and replace the partitions it touches. ``at_once`` neighbouring files
+    are read and loaded at the same time. Where several of them touch a partition, only the last one writes
+    it, so the table is as after loading them one by one. When all of them are committed, an empty marker
+    named for each file is created in ``log_dir``. A restart skips files with a marker and resumes at the
+    first unfinished one; loads interrupted before their markers are simply redone, which is safe because
+    partition overwrite is idempotent. ``stop_after`` ends the run after that many loads (to pause a
+    backfill). Returns the number of files loaded in this run.
     """
     pin_utc(spark)
     ensure_event_table(spark, table)
@@ -193,20 +197,35 @@ def load_files_in_order(
     fs, log_path = hadoop_fs(spark, log_dir)
     fs.mkdirs(log_path)
     jvm = spark.sparkContext._jvm
-    loaded = 0
-    layout = None
-    for path in files:
-        marker = _marker_name(path)
-        if marker in done:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
-        batch = curate_batch_for_table(read_events(spark, path))
-        if layout is None:
-            # Every batch has the same schema: evolve the table once, then reuse its layout.
-            add_missing_columns(spark, batch, table)
-            layout = (spark.table(table).schema, partition_columns(spark, table))
-        overwrite_partitions(spark, batch, table, known_layout=layout)
-        fs.create(jvm.org.apache.hadoop.fs.Path(log_path, marker), True).close()
-        loaded += 1
-    return loaded
+    waiting = [path for path in files if _marker_name(path) not in done][:stop_after]
+    if not waiting:
+        return 0
+    # Every batch has the same schema: evolve the table once, then reuse its layout.
+    add_missing_columns(spark, curate_batch_for_table(read_events(spark, waiting[0])), table)
+    keys = partition_columns(spark, table)
+    layout = (spark.table(table).schema, keys)
+
+    def read(path: str) -> tuple[DataFrame, set[str]]:
+        batch = curate_batch_for_table(read_events(spark, path)).persist()
+        return batch, set(partitions_of(batch, keys))
+
+    def load(batch: DataFrame, partitions: set[str]) -> None:
+        if partitions:
+            overwrite_partitions(spark, batch.where(partition_key(keys).isin(sorted(partitions))), table, known_layout=layout)
+        batch.unpersist()
+
+    # Set around all loads: one that ends restores this value and not the caller's, which others would then write by.
+    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), ThreadPoolExecutor(at_once) as pool:
+        for first in range(0, len(waiting), at_once):
+            together = waiting[first : first + at_once]
+            batches = list(pool.map(read, together))
+            later: set[str] = set()
+            loads = []
+            for batch, touched in reversed(batches):
+                loads.append(pool.submit(load, batch, touched - later))
+                later |= touched
+            for running in loads:
+                running.result()
+            for path in together:
+                fs.create(jvm.org.apache.hadoop.fs.Path(log_path, _marker_name(path)), True).close()
+    return len(waiting)
