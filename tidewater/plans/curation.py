@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tidewater.functions.time import parse_event_time
 from tidewater.operators.curate import curate_events, kept
 from tidewater.schemas import CURATED_COLUMNS, CURATION_READ_SCHEMA, PARTITION_KEYS, curated_schema
-from tidewater.session import conf_override, hadoop_fs, pin_utc
+from tidewater.session import hadoop_fs, pin_utc
 from tidewater.sinks.parquet import append_parquet
 from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns, partition_key, partitions_of
 from tidewater.sources.events import read_events
@@ -184,8 +184,8 @@ def load_files_in_order(
     """Load archive files into the table in the given (hour) order, resumably.
 
     Each file is one load: curate it and replace the partitions it touches. ``at_once`` neighbouring files
-    are read and loaded at the same time. Where several of them touch a partition, only the last one writes
-    it, so the table is as after loading them one by one. When all of them are committed, an empty marker
+    are read and curated at the same time, then loaded in order. Where several of them touch a partition,
+    only the last one writes it, so the table is as after loading them one by one. When all of them are committed, an empty marker
     named for each file is created in ``log_dir``. A restart skips files with a marker and resumes at the
     first unfinished one; loads interrupted before their markers are simply redone, which is safe because
     partition overwrite is idempotent. ``stop_after`` ends the run after that many loads (to pause a
@@ -214,18 +214,13 @@ def load_files_in_order(
             overwrite_partitions(spark, batch.where(partition_key(keys).isin(sorted(partitions))), table, known_layout=layout)
         batch.unpersist()
 
-    # Set around all loads: one that ends restores this value and not the caller's, which others would then write by.
-    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         for first in range(0, len(waiting), at_once):
             together = waiting[first : first + at_once]
             batches = list(pool.map(read, together))
-            later: set[str] = set()
-            loads = []
-            for batch, touched in reversed(batches):
-                loads.append(pool.submit(load, batch, touched - later))
-                later |= touched
-            for running in loads:
-                running.result()
+            # Writes to one table would disturb each other, so they run one after another.
+            for i, (batch, touched) in enumerate(batches):
+                load(batch, touched.difference(*[later for _, later in batches[i + 1 :]]))
             for path in together:
                 fs.create(jvm.org.apache.hadoop.fs.Path(log_path, _marker_name(path)), True).close()
     return len(waiting)
