@@ -38,3 +38,17 @@ def test_nodes_without_partner_have_core_zero(spark):
     rows = [("PushEvent", (1,), (1,)), ("PushEvent", (1,), (1,)), ("ForkEvent", (2,), None), ("PushEvent", None, (3,)), ("OtherEvent", (4,), (4,))]
     raw = spark.createDataFrame(rows, "type string, actor struct<id long>, repo struct<id long>")
     assert sorted(map(tuple, collaboration_cores(raw).collect())) == [("repository", 1, 1), ("repository", 3, 0), ("user", 1, 1), ("user", 2, 0)]
+
+
+def test_a_round_moves_only_numbers(spark, monkeypatch):
+    """The links are placed once; each round then has a single shuffle."""
+    plans, links = [], spark.createDataFrame([(a, b) for a in range(9) for b in range(100, 109 + a)], "a long, b long")
+    checkpoint = type(links).checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(type(links), "checkpoint", noted)
+    core_numbers(links)
+    assert plans[-1].count("Exchange") == 1
