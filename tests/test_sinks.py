@@ -34,6 +34,22 @@ def test_append_twice_doubles(spark, scratch):
     assert back.where(F.col("year").isNull()).count() == 2
 
 
+def test_batches_written_at_once_all_arrive(spark, scratch):
+    """Each batch waits for the other one to have begun, and both create the same partitions."""
+    both = threading.Barrier(2, timeout=60)
+
+    def batch(i):
+        both.wait()
+        return _rows(spark, [(i, "x", 2024, 1, 1, 0), (i, "y", None, None, None, None)])
+
+    path = f"{scratch}/ds"
+    pq.append_parquet(_rows(spark, [(9, "z", 2024, 1, 1, 0)]), path)
+    pq.append_batches(spark, [lambda i=i: batch(i) for i in range(4)], path, at_once=2)
+    expected = [(9, "z", 2024)] + [row for i in range(4) for row in ((i, "x", 2024), (i, "y", None))]
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v", "year").collect())) == sorted(expected)
+    assert [p.name for p in pathlib.Path(scratch).iterdir()] == ["ds"]
+
+
 def test_compact_keeps_rows_one_file_per_partition(spark, scratch):
     path = f"{scratch}/ds"
     for i in range(4):
