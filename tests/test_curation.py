@@ -210,3 +210,18 @@ def test_neighbouring_loads_end_as_one_by_one(spark, scratch):
     assert curation.load_files_in_order(spark, files, table, f"{scratch}/log", stop_after=4, at_once=3) == 4
     assert curation.load_files_in_order(spark, files, table, f"{scratch}/log", at_once=3) == 1
     assert {r.hour: r.event_id for r in spark.table(table).collect()} == last and spark.table(table).count() == len(last)
+
+
+def test_only_late_rows_are_shuffled(spark, tmp_path):
+    root = str(tmp_path / "raw")
+    late = [_event(3, "ForkEvent", "2024-01-02T09:59:59Z"), _event(4, "ForkEvent", None), _event(5, "ForkEvent", "bad")]
+    _write(root, "year=2024/month=01/day=02/hour=9/2024-01-02-9.json.gz", [_event(1, "PushEvent", "2024-01-02T09:00:00Z")])
+    _write(root, "year=2024/month=01/day=02/hour=10/2024-01-02-10.json.gz", [_event(2, "PushEvent", "2024-01-02T10:00:00Z"), *late])
+    _write(root, "elsewhere/2024-01-02-10.json.gz", [_event(6, "PushEvent", "2024-01-02T10:00:00Z")])
+    placed = curation.curate_in_place(ev.read_events(spark, root, with_source=True))
+    # Spark knows the input file of a row only until the row is shuffled.
+    shuffled = {r["event_id"]: not r["file"] for r in placed.select("event_id", F.input_file_name().alias("file")).collect()}
+    assert shuffled == {"1": False, "2": False, "3": True, "4": True, "5": True, "6": True}
+    curation.curate_to_parquet(spark, root, str(tmp_path / "curated"))
+    hours = spark.read.parquet(str(tmp_path / "curated")).select("event_id", "hour").collect()
+    assert {r["event_id"]: r["hour"] for r in hours} == {"1": 9, "2": 10, "3": 9, "4": None, "5": None, "6": 10} and len(hours) == 6

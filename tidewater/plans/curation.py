@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from tidewater.functions.time import parse_event_time
 from tidewater.operators.curate import curate_events, kept
 from tidewater.schemas import CURATED_COLUMNS, CURATION_READ_SCHEMA, PARTITION_KEYS, curated_schema
 from tidewater.session import hadoop_fs, pin_utc
-from tidewater.sinks.parquet import append_parquet
+from tidewater.sinks.parquet import append_parquet, cluster_by
 from tidewater.sinks.tables import add_missing_columns, delete_by_key, ensure_namespace, ensure_table, overwrite_partitions, partition_columns, partition_key, partitions_of
-from tidewater.sources.events import read_events
+from tidewater.sources.events import filed_in_own_hour, read_events
 
 # Properties of the curated catalog table: Parquet data files, and acceptance of incoming
 # schemas with extra columns (honoured by table formats; built-in tables evolve through
@@ -24,6 +24,17 @@ from tidewater.sources.events import read_events
 CURATED_TABLE_PROPERTIES = {"write.format.default": "parquet", "write.spark.accept-any-schema": "true"}
 
 
+def curate_in_place(raw: DataFrame, curate: Callable[[DataFrame], DataFrame] = curate_events) -> DataFrame:
+    """Curated rows clustered by event hour, of which only those in another hour's archive file are shuffled.
+
+    An archive file mostly holds events of its own hour, so the task that reads these can write them. Late
+    rows, and all rows of files outside hour folders, move to their hour. The files are read twice for this.
+    ``raw`` comes from :func:`read_events` with its ``source_file``.
+    """
+    at_home = F.coalesce(filed_in_own_hour(), F.lit(False))
+    return curate(raw.where(at_home)).unionByName(cluster_by(curate(raw.where(~at_home)), PARTITION_KEYS))
+
+
 def curate_to_parquet(spark: SparkSession, source: str | Sequence[str], destination: str) -> None:
     """Raw gzip JSON archives to an hour-partitioned Parquet dataset, by append.
 
@@ -32,8 +43,8 @@ def curate_to_parquet(spark: SparkSession, source: str | Sequence[str], destinat
     Running it twice over the same files doubles the rows.
     """
     pin_utc(spark)
-    raw = read_events(spark, source)
-    append_parquet(curate_events(raw), destination)
+    raw = read_events(spark, source, with_source=True)
+    append_parquet(curate_in_place(raw), destination, clustered=True)
 
 
 def curate_with_payload(spark: SparkSession, source: str | Sequence[str], destination: str) -> None:
@@ -47,8 +58,9 @@ def curate_with_payload(spark: SparkSession, source: str | Sequence[str], destin
     known = {f: F.try_variant_get("payload", f"$.{f}", "bigint").alias(f) for f in ("push_id", "distinct_size")}
     language = F.try_variant_get("payload", "$.pull_request.base.repo.language", "string").alias("language")
     nested = F.struct(*known.values(), F.struct(F.struct(F.struct(language).alias("repo")).alias("base")).alias("pull_request"))
-    raw = read_events(spark, source, schema).withColumns({"whole": F.col("payload"), "payload": nested})
-    append_parquet(curate_events(raw, extra={"payload": "whole"}), destination)
+    raw = read_events(spark, source, schema, with_source=True).withColumns({"whole": F.col("payload"), "payload": nested})
+    curated = curate_in_place(raw, lambda rows: curate_events(rows, extra={"payload": "whole"}))
+    append_parquet(curated, destination, clustered=True)
 
 
 def payload_details(curated: DataFrame) -> DataFrame:
@@ -108,8 +120,8 @@ def curate_to_table(spark: SparkSession, source: str | Sequence[str], table: str
     """
     pin_utc(spark)
     ensure_event_table(spark, table)
-    batch = curate_batch_for_table(read_events(spark, source))
-    overwrite_partitions(spark, batch, table, merge_schema=True)
+    batch = curate_in_place(read_events(spark, source, with_source=True), curate_batch_for_table)
+    overwrite_partitions(spark, batch, table, merge_schema=True, clustered=True)
 
 
 def read_curated_table(spark: SparkSession, table: str) -> DataFrame:
